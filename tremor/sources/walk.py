@@ -1,0 +1,27 @@
+"""The paging reader's walk over one time slice, run per slice in a Python worker."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+COLUMNS = ["batch_id", "slice_start", "page_offset", "page_id", "seq", "usable", "n_features"]
+
+
+def follow_offsets(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Follow one slice's offset chain over its chosen responses (one row per offset):
+    start at offset 1, advance by the page size just read, and stop after a short or failed
+    page or when the next offset was never fetched."""
+    by_offset = {int(o): r for o, r in zip(pdf["page_offset"], pdf.itertuples(index=False))}
+    out = []
+    offset, seq = 1, 0
+    while offset in by_offset:
+        r = by_offset[offset]
+        seq += 1
+        usable = bool(r.usable)
+        n = int(r.n_features) if usable else 0
+        out.append((r.batch_id, r.slice_start, offset, r.page_id, seq, usable, n))
+        limit = int(r.page_limit)
+        if not usable or limit < 1 or n < limit:
+            break
+        offset += limit
+    return pd.DataFrame(out, columns=COLUMNS)
