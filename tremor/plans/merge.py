@@ -88,3 +88,109 @@ def revision_replay_latest(spark: SparkSession, root: str) -> DataFrame:
     empty = spark.createDataFrame([], STORED_RAW_SCHEMA)
     folded = revisions.fold(empty, rows, revisions.arrival_order())
     return revisions.merged_table(folded)
+
+
+# DuckDB statement of the batch: loadable features flattened, then the newest revision per
+# id, ties broken by the remaining columns in order (as ``latest_per_key`` does).
+_FLAT_DATED = """
+SELECT id,
+       timezone('UTC', epoch_ms(properties."time")) AS event_time,
+       timezone('UTC', epoch_ms(properties.updated)) AS updated,
+       properties.mag AS mag,
+       CASE WHEN len(geometry.coordinates) >= 3 THEN geometry.coordinates[3] END AS depth_km,
+       geometry.coordinates[2] AS latitude,
+       geometry.coordinates[1] AS longitude,
+       properties.place AS place, properties."type" AS "type", properties.status AS status,
+       properties.felt AS felt,
+       CAST(timezone('UTC', timezone('UTC', epoch_ms(properties."time"))) AS DATE) AS event_date
+FROM quake_features
+WHERE id IS NOT NULL AND properties."time" IS NOT NULL AND geometry IS NOT NULL
+  AND geometry.coordinates IS NOT NULL AND len(geometry.coordinates) >= 2
+"""
+_LATEST_ORDER = (
+    "updated DESC NULLS LAST, event_time DESC NULLS LAST, mag DESC NULLS LAST, "
+    "depth_km DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, "
+    'place DESC NULLS LAST, "type" DESC NULLS LAST, status DESC NULLS LAST'
+)
+_BATCH = f"""
+f AS ({_FLAT_DATED}),
+b AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_LATEST_ORDER}) AS rn FROM f)
+      WHERE rn = 1),
+j AS (SELECT s.*, b.id AS b_id, b.event_time AS b_event_time, b.updated AS b_updated, b.mag AS b_mag,
+             b.depth_km AS b_depth_km, b.latitude AS b_latitude, b.longitude AS b_longitude,
+             b.place AS b_place, b."type" AS b_type, b.status AS b_status, b.felt AS b_felt,
+             b.event_date AS b_event_date,
+             (b.id IS NOT NULL AND s.updated IS NOT NULL AND b.updated IS NOT NULL
+              AND b.updated > s.updated) AS replaced
+      FROM event_store s LEFT JOIN b ON s.id = b.id),
+ins AS (SELECT * FROM b WHERE NOT EXISTS (SELECT 1 FROM event_store s WHERE s.id = b.id))
+"""
+_RAW_COLS = 'id, event_time, updated, mag, depth_km, latitude, longitude, place, "type", status'
+
+BATCH_LATEST_PER_KEY_SQL = f"WITH {_BATCH} SELECT {_RAW_COLS} FROM b"
+
+VERSION_GATED_UPSERT_SQL = f"""
+WITH {_BATCH}
+SELECT {_RAW_COLS}, event_date FROM j WHERE NOT replaced
+UNION ALL
+SELECT b_id, b_event_time, b_updated, b_mag, b_depth_km, b_latitude, b_longitude, b_place, b_type,
+       b_status, b_event_date FROM j WHERE replaced
+UNION ALL
+SELECT {_RAW_COLS}, event_date FROM ins
+"""
+
+SCHEMA_EVOLUTION_UPSERT_SQL = f"""
+WITH {_BATCH}
+SELECT {_RAW_COLS}, NULL::BIGINT AS felt, event_date FROM j WHERE NOT replaced
+UNION ALL
+SELECT b_id, b_event_time, b_updated, b_mag, b_depth_km, b_latitude, b_longitude, b_place, b_type,
+       b_status, b_felt, b_event_date FROM j WHERE replaced
+UNION ALL
+SELECT {_RAW_COLS}, felt, event_date FROM ins
+"""
+
+UPSERT_UPDATES_SQL = f"""
+WITH {_BATCH}
+SELECT id, updated AS old_updated, event_date AS old_event_date, b_updated AS new_updated,
+       b_event_time AS new_event_time, b_mag AS new_mag, b_event_date AS new_event_date
+FROM j WHERE replaced
+"""
+
+UPSERT_INSERTS_SQL = f"WITH {_BATCH} SELECT {_RAW_COLS}, event_date FROM ins"
+
+UPSERT_CHANGE_COUNTS_SQL = f"""
+WITH {_BATCH},
+c AS (SELECT (SELECT COUNT(*) FROM ins) AS i, (SELECT COUNT(*) FROM j WHERE replaced) AS u)
+SELECT 'insert' AS action, i::BIGINT AS "rows" FROM c
+UNION ALL SELECT 'update', u::BIGINT FROM c
+UNION ALL SELECT 'affected', (i + u)::BIGINT FROM c
+"""
+
+UPSERT_TOUCHED_DAYS_SQL = f"""
+WITH {_BATCH},
+e AS (
+  SELECT event_date, 1 AS inserted, 0 AS updated_in, 0 AS moved_out FROM ins
+  UNION ALL SELECT b_event_date, 0, 1, 0 FROM j WHERE replaced
+  UNION ALL SELECT event_date, 0, 0, CASE WHEN event_date <> b_event_date THEN 1 ELSE 0 END
+            FROM j WHERE replaced)
+SELECT event_date, SUM(inserted)::BIGINT AS inserted, SUM(updated_in)::BIGINT AS updated_in,
+       SUM(moved_out)::BIGINT AS moved_out
+FROM e GROUP BY event_date
+"""
+
+MOVED_EVENT_REPORT_SQL = f"""
+WITH {_BATCH}
+SELECT id, event_time AS old_event_time, event_date AS old_event_date,
+       b_event_time AS new_event_time, b_event_date AS new_event_date
+FROM j WHERE replaced AND event_date <> b_event_date
+"""
+
+UPSERT_REJECTED_REVISIONS_SQL = f"""
+WITH {_BATCH}
+SELECT id, updated AS stored_updated, b_updated AS batch_updated,
+       CASE WHEN updated IS NULL THEN 'stored_updated_null'
+            WHEN b_updated IS NULL THEN 'batch_updated_null'
+            WHEN b_updated = updated THEN 'equal' ELSE 'older' END AS reason
+FROM j WHERE b_id IS NOT NULL AND NOT replaced
+"""
