@@ -49,3 +49,17 @@ def run_scopes(spark: SparkSession, root: str) -> DataFrame:
 def feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per recorded page response of the feed."""
     return read_table(spark, root, "feed_pages")
+
+
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read one named table as a stream of its files. A table kept as a single local file is
+    streamed from its folder, restricted to that file name."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
+    return reader.parquet(path)
