@@ -53,6 +53,7 @@ class LoadReport:
     updated: int = 0
     touched_days: list = dataclasses.field(default_factory=list)
     written: bool = False
+    txn: str | None = None
 
 
 def stage_batch(spark: SparkSession, layers: lay.Layers, batch: DataFrame) -> int:
@@ -84,12 +85,14 @@ def merge_into_raw(
     order: Sequence[Column] = (),
     columns: Sequence[str] = STORED_RAW_COLUMNS,
     reduce_first: bool = True,
+    apply: bool = True,
 ) -> LoadReport:
     """Merge revisions into the raw layer under the strictly-newer rule.
 
     ``rows`` carry ``columns`` (``event_date`` included). With ``reduce_first`` (a batch) they
     are first reduced to the newest revision per id; otherwise they are applied in ``order``.
-    Writes nothing when nothing changes."""
+    Writes nothing when nothing changes. With ``apply=False`` the rewrite is only journalled
+    (``report.txn``) and carried out later by ``layers.apply`` or ``layers.resume``."""
     if reduce_first:
         rows = revisions.latest_per_key(rows.select(*columns))
     store = spark.table(layers.raw)
@@ -119,9 +122,11 @@ def merge_into_raw(
         removed, ["id", "updated", "event_date"], "left_anti"
     )
     new_days = kept.select(*columns).unionByName(ch.select(*columns))
-    lay.commit_days(spark, layers, layers.raw, new_days, touched)
+    report.txn = lay.journal(spark, layers, layers.raw, new_days, touched)
     report.touched_days = touched
-    report.written = True
+    if apply:
+        lay.apply(spark, layers, report.txn)
+        report.written = True
     return report
 
 

@@ -194,6 +194,20 @@ def commit_days(
 
     ``rows`` must hold every row those days should have afterwards. Returns the transaction
     id."""
+    txn = journal(spark, layers, table, rows, days)
+    apply(spark, layers, txn)
+    return txn
+
+
+def journal(
+    spark: SparkSession,
+    layers: Layers,
+    table: str,
+    rows: DataFrame,
+    days: Sequence[dt.date],
+) -> str:
+    """Write the new contents of ``days`` and the day list to the journal, without touching
+    ``table``; ``apply`` (or ``resume``) carries the transaction out."""
     days = sorted(set(days))
     if len(days) > MAX_DAYS_PER_WRITE:
         raise ValueError(f"{len(days)} days in one write exceeds {MAX_DAYS_PER_WRITE}")
@@ -203,10 +217,18 @@ def commit_days(
     spark.createDataFrame(manifest, "txn string, target string, event_date date").coalesce(1).write.mode(
         "append"
     ).parquet(os.path.join(layers.journal, "days"))
-    apply(spark, layers, txn)
     return txn
 
 
+def journalled_rows(spark: SparkSession, layers: Layers, txn: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(layers.journal, "rows", txn))
+
+
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
+    """Replace ``days`` of ``table`` by ``rows`` directly, without a journal entry."""
+    _replace_days(spark, table, rows, days)
+
+
 def apply(spark: SparkSession, layers: Layers, txn: str) -> None:
     """Apply one journalled transaction and mark it committed (safe to repeat)."""
     meta = (
