@@ -170,12 +170,13 @@ def bootstrap(
     raw: DataFrame | None = None,
     model: DataFrame | None = None,
 ) -> None:
-    """Create the layers and load existing raw and model rows into them as they are."""
+    """Create the layers and load existing raw and model rows into them as they are. The
+    tables must be new: rows are appended without a journal entry."""
     lay.ensure(spark, layers)
     if raw is not None:
-        load_table(spark, layers, layers.raw, raw.select(*STORED_RAW_COLUMNS))
+        lay.append_rows(spark, layers.raw, raw.select(*STORED_RAW_COLUMNS))
     if model is not None:
-        load_table(spark, layers, layers.model, model)
+        lay.append_rows(spark, layers.model, model)
 
 
 def _run_row(spark: SparkSession, root: str, run_id: int):

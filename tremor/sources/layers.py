@@ -167,16 +167,33 @@ def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
+def _clustered(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Rows in table order, range-partitioned and sorted by day, then (raw tables) magnitude
+    and place, or (the model) bucket.
+
+    Range bounds over the day and the clustering columns spread many small days over all
+    writers and split a hot day (an aftershock swarm) into several magnitude ranges instead
+    of sending it whole to one task. Inside each file rows are ordered by the clustering
+    columns, so Parquet statistics skip row groups on magnitude or place filters."""
+    ordered = in_table_order(spark, table, rows)
+    cluster = [c for c in RAW_CLUSTERING if c in ordered.columns] or [
+        c for c in ordered.columns if c == "mag_bucket"
+    ]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["event_date", *cluster]
+    return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+
+def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Append rows to a day-partitioned table (loading a new table)."""
+    _clustered(spark, table, rows).write.insertInto(table)
+
+
 def _replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
-    """Make the ``days`` partitions of ``table`` hold exactly ``rows``.
-
-    Rebalancing by day lets adaptive execution split a hot day across several writers instead
-    of sending it whole to one task. Raw rows are clustered by magnitude, then place, inside
-    each file so that Parquet statistics skip row groups on those filters."""
-    ordered = in_table_order(spark, table, rows).hint("rebalance", "event_date")
-    clustering = [c for c in RAW_CLUSTERING if c in ordered.columns]
-    if len(clustering) == len(RAW_CLUSTERING):
-        ordered = ordered.sortWithinPartitions("event_date", *clustering)
+    """Make the ``days`` partitions of ``table`` hold exactly ``rows``. Raw rows are clustered
+    by magnitude, then place, inside each file so that Parquet statistics skip row groups on
+    those filters."""
+    ordered = _clustered(spark, table, rows)
     with dynamic_overwrite(spark):
         ordered.write.insertInto(table, overwrite=True)
     present = {r[0] for r in rows.select("event_date").distinct().collect()}
