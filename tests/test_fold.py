@@ -73,3 +73,15 @@ def test_fold_equals_sequential_replay(spark, seed):
     )
     assert got == sorted(tuple(x) for x in expected)
     assert list(revisions.merged_table(folded).columns) == list(STORED_RAW_COLUMNS)
+
+    # The change set alone (used by incremental merges) equals the changed rows of the fold.
+    cols = [*STORED_RAW_COLUMNS, "_action", "_old_updated", "_old_event_date"]
+
+    def as_rows(df):
+        return sorted(
+            (tuple(v.astimezone(UTC) if isinstance(v, dt.datetime) else v for v in r) for r in df.select(*cols).collect()),
+            key=lambda t: tuple((v is None, str(v)) for v in t),
+        )
+
+    changes = revisions.fold_changes(s, rows, revisions.arrival_order())
+    assert as_rows(changes) == as_rows(revisions.changes(folded))

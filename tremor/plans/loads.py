@@ -72,9 +72,10 @@ def stage_batch(spark: SparkSession, layers: lay.Layers, batch: DataFrame) -> in
     return spark.table(layers.stage).count()
 
 
-def _write_changes(spark: SparkSession, layers: lay.Layers, folded: DataFrame) -> DataFrame:
+def _write_changes(spark: SparkSession, layers: lay.Layers, changes: DataFrame) -> DataFrame:
+    """Materialize the change set once; counts, touched days and new rows all read it."""
     path = os.path.join(layers.journal, "changes", uuid.uuid4().hex)
-    revisions.changes(folded).write.parquet(path)
+    changes.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -102,8 +103,7 @@ def merge_into_raw(
             for c in columns
         ]
     )
-    folded = revisions.fold(narrow, rows, order, columns)
-    ch = _write_changes(spark, layers, folded)
+    ch = _write_changes(spark, layers, revisions.fold_changes(narrow, rows, order, columns))
     counts = {r["_action"]: r["n"] for r in ch.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
     report = LoadReport(inserted=counts.get(revisions.INSERT, 0), updated=counts.get(revisions.UPDATE, 0))
     if not counts:
