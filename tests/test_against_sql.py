@@ -33,6 +33,9 @@ READS = [
     (intake.run_scope_membership, intake.RUN_SCOPE_MEMBERSHIP_SQL),
     (intake.run_fetch_summary, intake.RUN_FETCH_SUMMARY_SQL),
     (feed.feed_page_decode, feed.FEED_PAGE_DECODE_SQL),
+    (feed.page_validation_report, feed.PAGE_VALIDATION_REPORT_SQL),
+    (feed.paged_extraction, feed.PAGED_EXTRACTION_SQL),
+    (feed.feed_scan_all_runs, feed.FEED_SCAN_ALL_RUNS_SQL),
     (merge.version_gated_upsert, merge.VERSION_GATED_UPSERT_SQL),
     (merge.upsert_updates, merge.UPSERT_UPDATES_SQL),
     (merge.upsert_inserts, merge.UPSERT_INSERTS_SQL),

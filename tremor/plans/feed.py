@@ -64,6 +64,85 @@ def page_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return _parsed(spark, root).select("page_id", "batch_id", "verdict", "n_features", "n_bad")
 
 
+# DuckDB statement of each page's verdict: the same checks, in the same order.
+_PAGES = """
+WITH p AS (
+  SELECT page_id, batch_id, slice_start, slice_end, page_offset, page_limit, http_status, fetched_at,
+         body, TRY_CAST(body AS JSON) AS j FROM feed_pages),
+q AS (
+  SELECT *, j IS NOT NULL AS valid_json,
+         COALESCE(json_type(j) = 'OBJECT' AND json_type(j, '$.features') = 'ARRAY', false) AS has_features
+  FROM p),
+r AS (
+  SELECT *,
+    CASE WHEN has_features THEN json_array_length(j, '$.features') END AS nf,
+    CASE WHEN has_features THEN len(list_filter(json_extract(j, '$.features[*]'),
+      lambda f: json_extract_string(f, '$.id') IS NULL
+           OR TRY_CAST(json_extract(f, '$.properties.time') AS BIGINT) IS NULL
+           OR json_type(f, '$.geometry.coordinates') IS DISTINCT FROM 'ARRAY'
+           OR json_array_length(f, '$.geometry.coordinates') < 2)) END AS nb
+  FROM q)
+SELECT *, CASE WHEN http_status <> 200 THEN 'http_error'
+               WHEN NOT valid_json THEN 'invalid_json'
+               WHEN NOT has_features THEN 'no_features'
+               WHEN nb > 0 THEN 'bad_feature' ELSE 'ok' END AS verdict
+FROM r
+"""
+
+PAGE_VALIDATION_REPORT_SQL = f"""
+SELECT page_id, batch_id, verdict,
+       CASE WHEN verdict IN ('ok', 'bad_feature') THEN nf END::BIGINT AS n_features,
+       CASE WHEN verdict = 'bad_feature' THEN nb WHEN verdict = 'ok' THEN 0 END::BIGINT AS n_bad
+FROM ({_PAGES})
+"""
+
+# DuckDB statement of the paging walk as a recursive query over the chosen responses.
+_WALK = f"""
+WITH RECURSIVE pages AS ({_PAGES}),
+chosen AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, slice_start, page_offset
+                                 ORDER BY fetched_at DESC, page_id DESC) AS rn FROM pages)
+  WHERE rn = 1),
+walk AS (
+  SELECT c.*, 1 AS seq FROM chosen c WHERE c.page_offset = 1
+  UNION ALL
+  SELECT c.*, w.seq + 1 FROM walk w JOIN chosen c
+    ON c.batch_id = w.batch_id AND c.slice_start = w.slice_start
+   AND c.page_offset = w.page_offset + w.page_limit
+  WHERE w.http_status = 200 AND w.has_features AND w.page_limit >= 1 AND w.nf >= w.page_limit)
+"""
+
+PAGED_EXTRACTION_SQL = f"""
+{_WALK}
+SELECT batch_id, slice_start, COUNT(*)::BIGINT AS pages_read,
+       SUM(CASE WHEN http_status = 200 AND has_features THEN nf ELSE 0 END)::BIGINT AS features_read,
+       bool_or(NOT (http_status = 200 AND has_features)) AS failed,
+       arg_max(page_offset, seq)::BIGINT AS last_offset
+FROM walk GROUP BY batch_id, slice_start
+"""
+
+FEED_SCAN_ALL_RUNS_SQL = f"""
+{_WALK},
+failed AS (SELECT DISTINCT batch_id FROM walk WHERE verdict <> 'ok'),
+f AS (SELECT w.batch_id, w.slice_start, w.slice_end, unnest(json_extract(w.j, '$.features[*]')) AS f
+      FROM walk w WHERE w.verdict = 'ok' AND w.batch_id NOT IN (SELECT batch_id FROM failed))
+SELECT batch_id AS run_id, json_extract_string(f, '$.id') AS id,
+       timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) AS event_time,
+       timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.updated') AS BIGINT))) AS updated,
+       CAST(json_extract(f, '$.properties.mag') AS DOUBLE) AS mag,
+       CAST(json_extract(f, '$.geometry.coordinates[2]') AS DOUBLE) AS depth_km,
+       CAST(json_extract(f, '$.geometry.coordinates[1]') AS DOUBLE) AS latitude,
+       CAST(json_extract(f, '$.geometry.coordinates[0]') AS DOUBLE) AS longitude,
+       json_extract_string(f, '$.properties.place') AS place,
+       json_extract_string(f, '$.properties.type') AS "type",
+       json_extract_string(f, '$.properties.status') AS status
+FROM f
+WHERE timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) >= slice_start
+  AND timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) < slice_end
+"""
+
+
 def paged_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Per run and slice: what a paging reader consumes before it stops."""
     return pg.slice_summary(pg.consumed_pages(_parsed(spark, root)))
