@@ -36,6 +36,7 @@ READS = [
     (feed.page_validation_report, feed.PAGE_VALIDATION_REPORT_SQL),
     (feed.paged_extraction, feed.PAGED_EXTRACTION_SQL),
     (feed.feed_scan_all_runs, feed.FEED_SCAN_ALL_RUNS_SQL),
+    (feed.sliced_feed_scan, feed.SLICED_FEED_SCAN_SQL),
     (merge.version_gated_upsert, merge.VERSION_GATED_UPSERT_SQL),
     (merge.upsert_updates, merge.UPSERT_UPDATES_SQL),
     (merge.upsert_inserts, merge.UPSERT_INSERTS_SQL),
@@ -52,6 +53,9 @@ WRITES = [
     (jobs.raw_layout_write, jobs.RAW_LAYOUT_WRITE_SQL),
     (jobs.schema_evolution_upsert, merge.SCHEMA_EVOLUTION_UPSERT_SQL),
     (streams.stream_daily_bucket_counts, streams.STREAM_DAILY_BUCKET_COUNTS_SQL),
+    (jobs.staging_overwrite, feed.STAGING_OVERWRITE_SQL),
+    (jobs.ingest_interval, jobs.INGEST_INTERVAL_SQL),
+    (jobs.ingest_and_rebuild_run, jobs.INGEST_AND_REBUILD_RUN_SQL),
 ]
 
 

@@ -65,7 +65,7 @@ def page_validation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 # DuckDB statement of each page's verdict: the same checks, in the same order.
-_PAGES = """
+PAGE_VERDICTS_SQL = """
 WITH p AS (
   SELECT page_id, batch_id, slice_start, slice_end, page_offset, page_limit, http_status, fetched_at,
          body, TRY_CAST(body AS JSON) AS j FROM feed_pages),
@@ -93,12 +93,12 @@ PAGE_VALIDATION_REPORT_SQL = f"""
 SELECT page_id, batch_id, verdict,
        CASE WHEN verdict IN ('ok', 'bad_feature') THEN nf END::BIGINT AS n_features,
        CASE WHEN verdict = 'bad_feature' THEN nb WHEN verdict = 'ok' THEN 0 END::BIGINT AS n_bad
-FROM ({_PAGES})
+FROM ({PAGE_VERDICTS_SQL})
 """
 
 # DuckDB statement of the paging walk as a recursive query over the chosen responses.
-_WALK = f"""
-WITH RECURSIVE pages AS ({_PAGES}),
+PAGE_WALK_CTE = f"""
+WITH RECURSIVE pages AS ({PAGE_VERDICTS_SQL}),
 chosen AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id, slice_start, page_offset
@@ -114,7 +114,7 @@ walk AS (
 """
 
 PAGED_EXTRACTION_SQL = f"""
-{_WALK}
+{PAGE_WALK_CTE}
 SELECT batch_id, slice_start, COUNT(*)::BIGINT AS pages_read,
        SUM(CASE WHEN http_status = 200 AND has_features THEN nf ELSE 0 END)::BIGINT AS features_read,
        bool_or(NOT (http_status = 200 AND has_features)) AS failed,
@@ -122,24 +122,61 @@ SELECT batch_id, slice_start, COUNT(*)::BIGINT AS pages_read,
 FROM walk GROUP BY batch_id, slice_start
 """
 
-FEED_SCAN_ALL_RUNS_SQL = f"""
-{_WALK},
+# Flat rows of every run's consumed pages, runs with a failing consumed page left out.
+RUN_SCAN_CTE = """
 failed AS (SELECT DISTINCT batch_id FROM walk WHERE verdict <> 'ok'),
 f AS (SELECT w.batch_id, w.slice_start, w.slice_end, unnest(json_extract(w.j, '$.features[*]')) AS f
-      FROM walk w WHERE w.verdict = 'ok' AND w.batch_id NOT IN (SELECT batch_id FROM failed))
-SELECT batch_id AS run_id, json_extract_string(f, '$.id') AS id,
-       timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) AS event_time,
-       timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.updated') AS BIGINT))) AS updated,
-       CAST(json_extract(f, '$.properties.mag') AS DOUBLE) AS mag,
-       CAST(json_extract(f, '$.geometry.coordinates[2]') AS DOUBLE) AS depth_km,
-       CAST(json_extract(f, '$.geometry.coordinates[1]') AS DOUBLE) AS latitude,
-       CAST(json_extract(f, '$.geometry.coordinates[0]') AS DOUBLE) AS longitude,
-       json_extract_string(f, '$.properties.place') AS place,
-       json_extract_string(f, '$.properties.type') AS "type",
-       json_extract_string(f, '$.properties.status') AS status
-FROM f
-WHERE timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) >= slice_start
-  AND timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) < slice_end
+      FROM walk w WHERE w.verdict = 'ok' AND w.batch_id NOT IN (SELECT batch_id FROM failed)),
+scan AS (
+  SELECT batch_id AS run_id, json_extract_string(f, '$.id') AS id,
+         timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.time') AS BIGINT))) AS event_time,
+         timezone('UTC', epoch_ms(CAST(json_extract(f, '$.properties.updated') AS BIGINT))) AS updated,
+         CAST(json_extract(f, '$.properties.mag') AS DOUBLE) AS mag,
+         CAST(json_extract(f, '$.geometry.coordinates[2]') AS DOUBLE) AS depth_km,
+         CAST(json_extract(f, '$.geometry.coordinates[1]') AS DOUBLE) AS latitude,
+         CAST(json_extract(f, '$.geometry.coordinates[0]') AS DOUBLE) AS longitude,
+         json_extract_string(f, '$.properties.place') AS place,
+         json_extract_string(f, '$.properties.type') AS "type",
+         json_extract_string(f, '$.properties.status') AS status,
+         slice_start, slice_end
+  FROM f),
+kept AS (SELECT * FROM scan WHERE event_time >= slice_start AND event_time < slice_end)
+"""
+
+FEED_SCAN_ALL_RUNS_SQL = f"""
+{PAGE_WALK_CTE}, {RUN_SCAN_CTE}
+SELECT run_id, id, event_time, updated, mag, depth_km, latitude, longitude, place, "type", status
+FROM kept
+"""
+
+# The run a run-level query reads when none is named: the latest runnable run that has pages,
+# none of its consumed pages failing.
+DEFAULT_RUN_CTE = """
+default_run AS (
+  SELECT MAX(r.run_id) AS run_id FROM run_scopes r
+  WHERE r.page_limit BETWEEN 1 AND 20000 AND r.start_date <= r.end_date
+    AND r.min_latitude <= r.max_latitude AND r.min_longitude <= r.max_longitude
+    AND r.min_magnitude IS NOT NULL
+    AND r.run_id IN (SELECT batch_id FROM feed_pages)
+    AND r.run_id NOT IN (SELECT batch_id FROM walk WHERE verdict <> 'ok'))
+"""
+
+SLICED_FEED_SCAN_SQL = f"""
+{PAGE_WALK_CTE}, {RUN_SCAN_CTE}, {DEFAULT_RUN_CTE}
+SELECT id, event_time, updated, mag, depth_km, latitude, longitude, place, "type", status
+FROM kept WHERE run_id = (SELECT run_id FROM default_run)
+"""
+
+# The staged batch: the default run's rows inside its own scope.
+STAGING_OVERWRITE_SQL = f"""
+{PAGE_WALK_CTE}, {RUN_SCAN_CTE}, {DEFAULT_RUN_CTE}
+SELECT k.id, k.event_time, k.updated, k.mag, k.depth_km, k.latitude, k.longitude, k.place, k."type", k.status
+FROM kept k JOIN run_scopes r ON r.run_id = k.run_id
+WHERE k.run_id = (SELECT run_id FROM default_run)
+  AND CAST(timezone('UTC', k.event_time) AS DATE) BETWEEN r.start_date AND r.end_date
+  AND k.mag >= r.min_magnitude
+  AND k.latitude BETWEEN r.min_latitude AND r.max_latitude
+  AND k.longitude BETWEEN r.min_longitude AND r.max_longitude
 """
 
 

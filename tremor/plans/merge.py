@@ -107,7 +107,7 @@ FROM quake_features
 WHERE id IS NOT NULL AND properties."time" IS NOT NULL AND geometry IS NOT NULL
   AND geometry.coordinates IS NOT NULL AND len(geometry.coordinates) >= 2
 """
-_LATEST_ORDER = (
+LATEST_ORDER_SQL = (
     "updated DESC NULLS LAST, event_time DESC NULLS LAST, mag DESC NULLS LAST, "
     "depth_km DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, "
     'place DESC NULLS LAST, "type" DESC NULLS LAST, status DESC NULLS LAST'
@@ -115,7 +115,7 @@ _LATEST_ORDER = (
 _BATCH = f"""
 f AS ({_FLAT_DATED}),
 b AS (SELECT * EXCLUDE (rn) FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY {_LATEST_ORDER}) AS rn FROM f)
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM f)
       WHERE rn = 1),
 j AS (SELECT s.*, b.id AS b_id, b.event_time AS b_event_time, b.updated AS b_updated, b.mag AS b_mag,
              b.depth_km AS b_depth_km, b.latitude AS b_latitude, b.longitude AS b_longitude,
