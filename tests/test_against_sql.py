@@ -44,6 +44,7 @@ READS = [
     (merge.upsert_touched_days, merge.UPSERT_TOUCHED_DAYS_SQL),
     (merge.moved_event_report, merge.MOVED_EVENT_REPORT_SQL),
     (merge.upsert_rejected_revisions, merge.UPSERT_REJECTED_REVISIONS_SQL),
+    (merge.revision_replay_latest, merge.REVISION_REPLAY_LATEST_SQL),
 ]
 
 # Jobs that write tables take longer (one file per day partition), so they run on one set.
@@ -56,6 +57,8 @@ WRITES = [
     (jobs.staging_overwrite, feed.STAGING_OVERWRITE_SQL),
     (jobs.ingest_interval, jobs.INGEST_INTERVAL_SQL),
     (jobs.ingest_and_rebuild_run, jobs.INGEST_AND_REBUILD_RUN_SQL),
+    (jobs.backfill_replay_runs, merge.BACKFILL_REPLAY_RUNS_SQL),
+    (streams.stream_feature_upsert, merge.STREAM_FEATURE_UPSERT_SQL),
 ]
 
 
@@ -86,3 +89,28 @@ def test_ordered_reports_keep_their_order(spark):
     assert days == sorted(days)
     mix = [(r["events"], r["mag_bucket"]) for r in analyst.bucket_mix(spark, root).collect()]
     assert mix == sorted(mix, key=lambda t: (-t[0], t[1]))
+
+
+def test_approximate_counts_within_five_percent(spark):
+    root = data_dir("sf0.1")
+    con = duck(root)
+    exact = dict(
+        con.sql(
+            """SELECT CAST(timezone('UTC', epoch_ms(properties."time")) AS DATE), COUNT(DISTINCT id)
+               FROM quake_features WHERE id IS NOT NULL AND properties."time" IS NOT NULL GROUP BY 1"""
+        ).fetchall()
+    )
+    for r in profile.approx_distinct_events_per_day(spark, root).collect():
+        assert abs(r["distinct_events"] - exact[r["event_date"]]) <= 0.05 * exact[r["event_date"]]
+    exact_b = {
+        b: (d, i)
+        for b, d, i in con.sql(
+            """SELECT CASE WHEN mag < 3.5 THEN '<3.5' WHEN mag < 4.5 THEN '3.5-4.4' ELSE '>=4.5' END,
+                      COUNT(DISTINCT CAST(timezone('UTC', event_time) AS DATE)), COUNT(DISTINCT id)
+               FROM event_store WHERE mag IS NOT NULL GROUP BY 1"""
+        ).fetchall()
+    }
+    for r in profile.approx_bucket_days_present(spark, root).collect():
+        days, ids = exact_b[r["mag_bucket"]]
+        assert abs(r["days_present"] - days) <= 0.05 * days
+        assert abs(r["distinct_ids"] - ids) <= 0.05 * ids

@@ -194,3 +194,119 @@ SELECT id, updated AS stored_updated, b_updated AS batch_updated,
             WHEN b_updated = updated THEN 'equal' ELSE 'older' END AS reason
 FROM j WHERE b_id IS NOT NULL AND NOT replaced
 """
+
+
+# Ordered replays in DuckDB. Applying revisions one at a time under the strictly-newer rule
+# leaves, per id: the first revision when its version is NULL, else the earliest revision
+# holding the greatest version; a stored row is replaced by that revision when its own
+# version is non-NULL and smaller. Rows equal on the order are taken by their columns.
+PAYLOAD_ASC_SQL = (
+    "event_time ASC NULLS FIRST, updated ASC NULLS FIRST, mag ASC NULLS FIRST, "
+    "depth_km ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, "
+    'place ASC NULLS FIRST, "type" ASC NULLS FIRST, status ASC NULLS FIRST, event_date ASC NULLS FIRST'
+)
+_STORED_COLS = f"{_RAW_COLS}, event_date"
+
+
+def _replay_sql(revisions_cte: str, order: str, stored: str | None) -> str:
+    """``revisions_cte`` defines ``rv`` (stored columns plus the order columns)."""
+    new_id = "NOT EXISTS (SELECT 1 FROM stored s WHERE s.id = fi.id)" if stored is not None else "true"
+    stored_cte = f"stored AS ({stored})," if stored is not None else ""
+    stored_part = (
+        f"""
+SELECT CASE WHEN rep THEN b_id ELSE id END, CASE WHEN rep THEN b_event_time ELSE event_time END,
+       CASE WHEN rep THEN b_updated ELSE updated END, CASE WHEN rep THEN b_mag ELSE mag END,
+       CASE WHEN rep THEN b_depth_km ELSE depth_km END, CASE WHEN rep THEN b_latitude ELSE latitude END,
+       CASE WHEN rep THEN b_longitude ELSE longitude END, CASE WHEN rep THEN b_place ELSE place END,
+       CASE WHEN rep THEN b_type ELSE "type" END, CASE WHEN rep THEN b_status ELSE status END,
+       CASE WHEN rep THEN b_event_date ELSE event_date END
+FROM (SELECT s.*, b.id AS b_id, b.event_time AS b_event_time, b.updated AS b_updated, b.mag AS b_mag,
+             b.depth_km AS b_depth_km, b.latitude AS b_latitude, b.longitude AS b_longitude,
+             b.place AS b_place, b."type" AS b_type, b.status AS b_status, b.event_date AS b_event_date,
+             (s.updated IS NOT NULL AND b.updated IS NOT NULL AND b.updated > s.updated) AS rep
+      FROM stored s LEFT JOIN best b ON s.id = b.id)
+UNION ALL"""
+        if stored is not None
+        else ""
+    )
+    return f"""
+WITH {revisions_cte},
+{stored_cte}
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY {order}, {PAYLOAD_ASC_SQL}) AS fr,
+            row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, {order}, {PAYLOAD_ASC_SQL}) AS br
+  FROM rv),
+first AS (SELECT {_STORED_COLS} FROM ranked WHERE fr = 1),
+best AS (SELECT {_STORED_COLS} FROM ranked WHERE br = 1)
+{stored_part}
+SELECT fi.* FROM first fi WHERE {new_id} AND fi.updated IS NULL
+UNION ALL
+SELECT b.* FROM best b JOIN first fi ON fi.id = b.id WHERE {new_id} AND fi.updated IS NOT NULL
+"""
+
+
+_ARRIVAL_ORDER = "received_at ASC, (updated IS NULL) ASC, updated DESC"
+
+# Every loadable received feature, flattened, with its arrival time.
+_ARRIVALS = """
+rv AS (
+  SELECT id,
+         timezone('UTC', epoch_ms(properties."time")) AS event_time,
+         timezone('UTC', epoch_ms(properties.updated)) AS updated,
+         properties.mag AS mag,
+         CASE WHEN len(geometry.coordinates) >= 3 THEN geometry.coordinates[3] END AS depth_km,
+         geometry.coordinates[2] AS latitude,
+         geometry.coordinates[1] AS longitude,
+         properties.place AS place, properties."type" AS "type", properties.status AS status,
+         CAST(timezone('UTC', timezone('UTC', epoch_ms(properties."time"))) AS DATE) AS event_date,
+         received_at
+  FROM quake_features
+  WHERE id IS NOT NULL AND properties."time" IS NOT NULL AND geometry IS NOT NULL
+    AND geometry.coordinates IS NOT NULL AND len(geometry.coordinates) >= 2)
+"""
+
+REVISION_REPLAY_LATEST_SQL = _replay_sql(_ARRIVALS, _ARRIVAL_ORDER, None)
+
+STREAM_FEATURE_UPSERT_SQL = _replay_sql(_ARRIVALS, _ARRIVAL_ORDER, f"SELECT {_STORED_COLS} FROM event_store")
+
+# Backfill: per runnable run, its newest in-scope revision per id, applied in run order; a
+# reset run with a non-empty batch empties the store, so only it and later runs count then.
+_RUN_REVISIONS = f"""
+runs AS (
+  SELECT * FROM run_scopes
+  WHERE page_limit BETWEEN 1 AND 20000 AND start_date <= end_date
+    AND min_latitude <= max_latitude AND min_longitude <= max_longitude AND min_magnitude IS NOT NULL),
+fl AS (
+  SELECT id,
+         timezone('UTC', epoch_ms(properties."time")) AS event_time,
+         timezone('UTC', epoch_ms(properties.updated)) AS updated,
+         properties.mag AS mag,
+         CASE WHEN len(geometry.coordinates) >= 3 THEN geometry.coordinates[3] END AS depth_km,
+         geometry.coordinates[2] AS latitude,
+         geometry.coordinates[1] AS longitude,
+         properties.place AS place, properties."type" AS "type", properties.status AS status,
+         CAST(timezone('UTC', timezone('UTC', epoch_ms(properties."time"))) AS DATE) AS event_date,
+         batch_id
+  FROM quake_features
+  WHERE id IS NOT NULL AND properties."time" IS NOT NULL AND geometry IS NOT NULL
+    AND geometry.coordinates IS NOT NULL AND len(geometry.coordinates) >= 2),
+scoped AS (
+  SELECT fl.*, r.reset FROM fl JOIN runs r ON fl.batch_id = r.run_id
+  WHERE fl.event_date BETWEEN r.start_date AND r.end_date AND fl.mag >= r.min_magnitude
+    AND fl.latitude BETWEEN r.min_latitude AND r.max_latitude
+    AND fl.longitude BETWEEN r.min_longitude AND r.max_longitude),
+per_run AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, id ORDER BY {LATEST_ORDER_SQL}) AS rn FROM scoped)
+  WHERE rn = 1),
+last_reset AS (SELECT MAX(batch_id) AS r FROM per_run WHERE reset),
+rv AS (
+  SELECT {_STORED_COLS}, batch_id AS run_id FROM per_run
+  WHERE (SELECT r FROM last_reset) IS NULL OR batch_id >= (SELECT r FROM last_reset))
+"""
+
+BACKFILL_REPLAY_RUNS_SQL = _replay_sql(
+    _RUN_REVISIONS,
+    "run_id ASC",
+    f"SELECT {_STORED_COLS} FROM event_store WHERE (SELECT r FROM last_reset) IS NULL",
+)
