@@ -59,7 +59,7 @@ def test_backfill_equals_runs_applied_one_by_one(spark):
     loads.backfill(spark, root, layers)
     got = _rows(spark.table(layers.raw))
 
-    # Sequential reference: one single-batch merge per runnable run, in run order.
+    # Sequential application: one single-batch merge per runnable run, in run order.
     revs = loads.run_revisions(tables.features(spark, root), runs).cache()
     store = tables.event_store(spark, root).select(*STORED_RAW_COLUMNS)
     store = spark.createDataFrame(store.collect(), STORED_RAW_SCHEMA)
