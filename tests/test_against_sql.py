@@ -37,6 +37,7 @@ READS = [
     (feed.paged_extraction, feed.PAGED_EXTRACTION_SQL),
     (feed.feed_scan_all_runs, feed.FEED_SCAN_ALL_RUNS_SQL),
     (feed.sliced_feed_scan, feed.SLICED_FEED_SCAN_SQL),
+    (feed.feed_scan_failures, feed.FEED_SCAN_FAILURES_SQL),
     (merge.version_gated_upsert, merge.VERSION_GATED_UPSERT_SQL),
     (merge.upsert_updates, merge.UPSERT_UPDATES_SQL),
     (merge.upsert_inserts, merge.UPSERT_INSERTS_SQL),

@@ -108,3 +108,18 @@ def test_staging_requires_id_and_time(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_repeating_a_run_changes_nothing(spark):
+    root = data_dir("sf0.01")
+    layers = lay.Layers.scratch(spark)
+    loads.bootstrap(spark, layers, raw=tables.event_store(spark, root), model=tables.mag_rollup(spark, root))
+    from tremor.plans import feed
+
+    run_id = feed.default_run(spark, root)
+    first = loads.ingest_run(spark, root, layers, run_id)
+    raw, model = _rows(spark.table(layers.raw)), _rows(spark.table(layers.model))
+    second = loads.ingest_run(spark, root, layers, run_id)
+    assert first.fetched == second.fetched
+    assert second.inserted == 0 and second.updated == 0
+    assert _rows(spark.table(layers.raw)) == raw and _rows(spark.table(layers.model)) == model

@@ -149,6 +149,14 @@ SELECT run_id, id, event_time, updated, mag, depth_km, latitude, longitude, plac
 FROM kept
 """
 
+FEED_SCAN_FAILURES_SQL = f"""
+{PAGE_WALK_CTE}
+SELECT batch_id AS run_id, page_id, slice_start, page_offset, verdict FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY slice_start, seq) AS k
+  FROM walk WHERE verdict <> 'ok')
+WHERE k = 1
+"""
+
 # The run a run-level query reads when none is named: the latest runnable run that has pages,
 # none of its consumed pages failing.
 DEFAULT_RUN_CTE = """
