@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from tremor.operators.scope import Scope, run_scope_predicate, validate_runs
 from tremor.plans import DEFAULT_END, DEFAULT_START
 from tremor.schemas import RAW_COLUMNS
 from tremor.sources import tables
+from tremor.sources.layers import work_folder
+
+log = logging.getLogger(__name__)
 
 # DuckDB statement of a valid feature flattened to the ten raw columns.
 _FLAT = """
@@ -46,16 +51,21 @@ FEATURE_FLATTEN_SQL = _FLAT
 def feature_validation_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every received feature with its first defect (NULL when loadable).
 
-    With ``out`` the split is also written: ``out/loadable`` holds the flattened loadable rows,
-    ``out/quarantine`` the rejected features with their reason, and ``out/reason_counts`` the
-    count per reason. The returned frame is the classification itself."""
+    The split is written to ``out`` (default: a fresh folder under ``spark.checkpoint.dir``):
+    ``loadable`` holds the flattened loadable rows, ``quarantine`` the rejected features with
+    their reason, and ``reason_counts`` the count per reason, which is also logged. The
+    returned frame is the classification itself."""
     received = tables.features(spark, root)
     classified = feat.classify(received)
-    if out is not None:
-        loadable, bad = feat.split_quarantine(received)
-        loadable.write.mode("overwrite").parquet(f"{out}/loadable")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-        feat.reason_counts(classified).write.mode("overwrite").parquet(f"{out}/reason_counts")
+    if out is None:
+        out = work_folder(spark, "quarantine")
+    loadable, bad = feat.split_quarantine(received)
+    loadable.write.mode("overwrite").parquet(f"{out}/loadable")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    counts = feat.reason_counts(classified)
+    counts.write.mode("overwrite").parquet(f"{out}/reason_counts")
+    for r in spark.read.parquet(f"{out}/reason_counts").collect():
+        log.info("features %s: %d", r["reason"], r["rows"])
     return classified
 
 

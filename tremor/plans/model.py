@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tremor.functions.columns import as_date
 from tremor.operators import analytics, rollup
 from tremor.plans import DEFAULT_END, DEFAULT_START
+from tremor.schemas import MODEL_COLUMNS
 from tremor.sources import tables
+from tremor.sources.layers import Layers, append_rows, ensure
 
 # Shared DuckDB fragments: the UTC day of a stored instant and the magnitude bucket.
 _DAY = "CAST(timezone('UTC', event_time) AS DATE)"
@@ -33,8 +35,13 @@ GROUP BY 1, 2
 
 
 def rollup_all_days(spark: SparkSession, root: str) -> DataFrame:
-    """The daily model over every day of the raw layer in one job."""
-    return rollup.daily_buckets(tables.event_store(spark, root))
+    """The daily model over every day of the raw layer in one job, written as a
+    day-partitioned model table (in fresh layers under ``spark.checkpoint.dir``) and read
+    back. A hot day is pre-reduced on every map task like any other day."""
+    layers = Layers.scratch(spark)
+    ensure(spark, layers)
+    append_rows(spark, layers.model, rollup.daily_buckets(tables.event_store(spark, root)))
+    return spark.table(layers.model).select(*MODEL_COLUMNS)
 
 
 ROLLUP_ALL_DAYS_SQL = f"""
