@@ -85,3 +85,10 @@ def test_fold_equals_sequential_replay(spark, seed):
 
     changes = revisions.fold_changes(s, rows, revisions.arrival_order())
     assert as_rows(changes) == as_rows(revisions.changes(folded))
+
+    # Into an empty store, the replay equals the brute force from nothing.
+    fresh = sorted(
+        tuple(v.astimezone(UTC) if isinstance(v, dt.datetime) else v for v in r)
+        for r in revisions.replay(rows, revisions.arrival_order()).collect()
+    )
+    assert fresh == sorted(tuple(x) for x in _replay([], [r for _, r in arriving]))

@@ -131,6 +131,28 @@ def fold(
     return j.select(*[pick(c) for c in columns], *extras)
 
 
+def replay(
+    revisions: DataFrame,
+    order: Sequence[Column],
+    columns: Sequence[str] = STORED_RAW_COLUMNS,
+    key: str = KEY,
+    version: str = VERSION,
+) -> DataFrame:
+    """The store that applying ``revisions`` in ``order`` to an empty store leaves: per key
+    the first revision when its version is NULL, else the earliest with the greatest version.
+    One aggregation, no join."""
+    red = reduce_revisions(revisions, order, columns, key, version)
+    first_wins = F.col(f"_first.{version}").isNull()
+    return red.select(
+        *[
+            F.col(key)
+            if c == key
+            else F.when(first_wins, F.col(f"_first.{c}")).otherwise(F.col(f"_best.{c}")).alias(c)
+            for c in columns
+        ]
+    )
+
+
 def fold_changes(
     store: DataFrame,
     revisions: DataFrame,

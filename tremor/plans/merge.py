@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremor.operators import features as feat
 from tremor.operators import revisions
-from tremor.schemas import STORED_RAW_COLUMNS, STORED_RAW_SCHEMA
+from tremor.schemas import STORED_RAW_COLUMNS
 from tremor.sources import tables
 
 
@@ -85,9 +85,7 @@ def revision_replay_latest(spark: SparkSession, root: str) -> DataFrame:
     """The raw layer rebuilt from nothing by replaying every received feature in arrival
     order under the strictly-newer rule (a first revision with NULL ``updated`` sticks)."""
     rows = feat.with_event_date(feat.flatten(tables.features(spark, root), keep=("received_at",)))
-    empty = spark.createDataFrame([], STORED_RAW_SCHEMA)
-    folded = revisions.fold(empty, rows, revisions.arrival_order())
-    return revisions.merged_table(folded)
+    return revisions.replay(rows, revisions.arrival_order())
 
 
 # DuckDB statement of the batch: loadable features flattened, then the newest revision per
