@@ -58,6 +58,7 @@ WRITES = [
     (jobs.staging_overwrite, feed.STAGING_OVERWRITE_SQL),
     (jobs.ingest_interval, jobs.INGEST_INTERVAL_SQL),
     (jobs.ingest_and_rebuild_run, jobs.INGEST_AND_REBUILD_RUN_SQL),
+    (jobs.model_interval_after_ingest, jobs.MODEL_INTERVAL_AFTER_INGEST_SQL),
     (jobs.backfill_replay_runs, merge.BACKFILL_REPLAY_RUNS_SQL),
     (streams.stream_feature_upsert, merge.STREAM_FEATURE_UPSERT_SQL),
 ]

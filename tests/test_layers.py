@@ -123,3 +123,22 @@ def test_repeating_a_run_changes_nothing(spark):
     assert first.fetched == second.fetched
     assert second.inserted == 0 and second.updated == 0
     assert _rows(spark.table(layers.raw)) == raw and _rows(spark.table(layers.model)) == model
+
+
+def test_empty_command_line_run_writes_nothing(spark):
+    root = data_dir("sf0.01")
+    layers = lay.Layers.scratch(spark)
+    loads.bootstrap(spark, layers, raw=tables.event_store(spark, root), model=tables.mag_rollup(spark, root))
+    run = (
+        tables.run_scopes(spark, root)
+        .where((F.col("mode") == "cli") & F.col("reset"))
+        .join(tables.feed_pages(spark, root).select(F.col("batch_id").alias("run_id")), "run_id", "left_anti")
+        .orderBy("run_id")
+        .first()
+    )
+    assert run is not None
+    raw, model = _rows(spark.table(layers.raw)), _rows(spark.table(layers.model))
+    report = loads.ingest_run(spark, root, layers, run["run_id"])
+    assert report.fetched == 0 and not report.written
+    # Neither the reset the run asks for nor the model rebuild happened.
+    assert _rows(spark.table(layers.raw)) == raw and _rows(spark.table(layers.model)) == model
