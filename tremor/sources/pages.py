@@ -14,7 +14,7 @@ recorded; the latest fetched one (ties: greatest page id) is the one the reader
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremor.operators import features as feat
@@ -120,12 +120,40 @@ CONSUMED_SCHEMA = (
 )
 
 
+def _uniform_walk(meta: DataFrame) -> DataFrame:
+    """The walk over slices whose responses all share one page size ``L``: the reader visits
+    offsets 1, 1+L, 1+2L, ... so a response is consumed when it sits on that lattice, no
+    lattice offset before it is missing, and no response before it stopped the reader (short
+    or failed). Window functions over the slice's metadata, ordered by offset."""
+    step = F.col("page_limit")
+    on_lattice = meta.where((step >= 1) & (((F.col("page_offset") - 1) % step) == 0))
+    k = ((F.col("page_offset") - 1) / step).cast("long")
+    w = Window.partitionBy(*SLICE_KEY).orderBy("page_offset")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    stop = (~F.col("usable") | (F.col("n_features") < step)).cast("int")
+    ranked = on_lattice.select(
+        "*",
+        k.alias("_k"),
+        (F.row_number().over(w) - 1).alias("_rn"),
+        F.coalesce(F.sum(stop).over(before), F.lit(0)).alias("_stops_before"),
+    )
+    return ranked.where((F.col("_k") == F.col("_rn")) & (F.col("_stops_before") == 0)).select(
+        *SLICE_KEY,
+        "page_offset",
+        "page_id",
+        (F.col("_k") + 1).alias("seq"),
+        "usable",
+        F.when(F.col("usable"), F.col("n_features")).otherwise(F.lit(0)).cast("long").alias("n_features"),
+    )
+
+
 def consumed_pages(parsed: DataFrame) -> DataFrame:
     """The responses a paging reader consumes per slice, in reading order (``seq``).
 
-    The walk is sequential by nature (each offset depends on the page before), just as the
-    reader's own requests are, so it runs per slice over page metadata only: offsets, sizes and
-    feature counts, never page bodies or features. A slice holds one row per recorded offset."""
+    Slices whose responses share one page size are walked with window functions. A slice
+    with mixed page sizes is walked in a Python worker, since each next offset depends on the
+    page just read; it runs per slice over page metadata only (offsets, sizes and feature
+    counts, never page bodies or features), one row per recorded offset."""
     meta = chosen_responses(
         parsed.select(
             "page_id",
@@ -137,7 +165,18 @@ def consumed_pages(parsed: DataFrame) -> DataFrame:
             F.size("_features").alias("n_features"),
         )
     )
-    return meta.groupBy(*SLICE_KEY).applyInPandas(walk.follow_offsets, CONSUMED_SCHEMA)
+    sizes = meta.groupBy(*SLICE_KEY).agg(
+        (F.min("page_limit") == F.max("page_limit")).alias("_uniform")
+    )
+    tagged = meta.join(sizes, list(SLICE_KEY))
+    uniform = _uniform_walk(tagged.where(F.col("_uniform")).drop("_uniform"))
+    mixed = (
+        tagged.where(~F.col("_uniform"))
+        .drop("_uniform")
+        .groupBy(*SLICE_KEY)
+        .applyInPandas(walk.follow_offsets, CONSUMED_SCHEMA)
+    )
+    return uniform.unionByName(mixed)
 
 
 def slice_summary(consumed: DataFrame) -> DataFrame:
