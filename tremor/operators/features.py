@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.functions.columns import epoch_ms_to_ts, utc_day
-from tremor.schemas import RAW_COLUMNS
 
 # Defect names in the order they are checked; the first that applies is reported.
 DEFECTS: tuple[str, ...] = ("missing_id", "missing_time", "missing_geometry", "short_coordinates")
@@ -118,7 +117,3 @@ def reason_counts(classified: DataFrame) -> DataFrame:
     return classified.groupBy(F.coalesce("reason", F.lit("loadable")).alias("reason")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-
-
-def raw_select(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_COLUMNS)

@@ -26,7 +26,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import utc_day
 from tremor.schemas import STORED_RAW_COLUMNS
 
 KEY = "id"
@@ -276,7 +275,3 @@ def rejected(folded: DataFrame) -> DataFrame:
         F.col("_offered").alias("batch_updated"),
         reason.alias("reason"),
     )
-
-
-def with_event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", utc_day("event_time"))
