@@ -200,7 +200,9 @@ def ingest_run(spark: SparkSession, root: str, layers: lay.Layers, run_id: int)
     """One requested run: fetch its pages, scope, stage, merge, rebuild its model window.
 
     A command-line run whose batch is empty writes nothing; any other run still resets (when
-    asked) and rebuilds its window. Repeating a run changes nothing."""
+    asked) and rebuilds its window. Repeating a run changes nothing. A write left unfinished
+    by an earlier crash is completed first."""
+    lay.resume(spark, layers)
     run = _run_row(spark, root, run_id)
     scope, batch = fetch_batch(spark, root, run)
     n = batch.count()
@@ -230,6 +232,7 @@ def ingest_run(spark: SparkSession, root: str, layers: lay.Layers, run_id: int)
 def ingest_interval(spark: SparkSession, root: str, layers: lay.Layers, run_id: int) -> LoadReport:
     """Scheduled first stage: fetch, stage and merge one interval; the model is untouched.
     The returned ``fetched`` count is handed to ``model_interval``."""
+    lay.resume(spark, layers)
     run = _run_row(spark, root, run_id)
     _, batch = fetch_batch(spark, root, run)
     n = batch.count()
@@ -271,6 +274,7 @@ def backfill(spark: SparkSession, root: str, layers: lay.Layers) -> LoadReport:
     run contributes its newest revision per id, ordered by run id. A reset run with a
     non-empty batch empties the store first, so only it and later runs matter then. The model
     is rebuilt for the union of the applied runs' windows."""
+    lay.resume(spark, layers)
     runs = tables.run_scopes(spark, root)
     revs = run_revisions(tables.features(spark, root), runs)
     resets = revs.join(runs.where(F.col("reset")).select("run_id"), "run_id", "left_semi")

@@ -50,7 +50,9 @@ def upsert_batch(layers: lay.Layers, progress: str, quarantine: str):
 
 def run(spark: SparkSession, stream: DataFrame, layers: lay.Layers, checkpoint: str) -> None:
     """Consume ``stream`` (received features) until no input is left, merging every
-    micro-batch into the raw layer of ``layers``."""
+    micro-batch into the raw layer of ``layers``. A partition rewrite that a crash left
+    unfinished is completed before the first micro-batch."""
+    lay.resume(spark, layers)
     query = (
         stream.writeStream.foreachBatch(
             upsert_batch(
