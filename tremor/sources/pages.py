@@ -60,35 +60,37 @@ def _is_bad(e: Column) -> Column:
 def parse(pages: DataFrame) -> DataFrame:
     """Recorded pages (without the body) with ``_features`` (an ``array<variant>``, NULL
     unless the page is a 200 response holding an object with a features array), ``verdict``,
-    ``n_features`` and ``n_bad``."""
+    ``n_features`` and ``n_bad``. Each body is parsed once and each feature checked once."""
     v = F.try_parse_json(F.col("body"))
     arr = F.try_variant_get(v, "$.features", "array<variant>")
-    parsed = pages.select(
-        *[c for c in pages.columns if c != "body"],
-        v.isNull().alias("_invalid"),
-        arr.alias("_arr"),
+    keep = [c for c in pages.columns if c != "body"]
+    parsed = pages.select(*keep, v.isNull().alias("_invalid"), arr.alias("_arr")).select(
+        *keep,
+        "_invalid",
+        "_arr",
+        F.when(F.col("_arr").isNotNull(), F.size(F.filter("_arr", _is_bad))).cast("long").alias("_nbad"),
     )
-    n_bad = F.size(F.filter(F.col("_arr"), _is_bad))
     verdict = (
         F.when(F.col("http_status") != 200, F.lit(VERDICTS[0]))
         .when(F.col("_invalid"), F.lit(VERDICTS[1]))
         .when(F.col("_arr").isNull(), F.lit(VERDICTS[2]))
-        .when(n_bad > 0, F.lit(VERDICTS[3]))
+        .when(F.col("_nbad") > 0, F.lit(VERDICTS[3]))
         .otherwise(F.lit(VERDICTS[4]))
     )
     usable = (F.col("http_status") == 200) & F.col("_arr").isNotNull()
     return parsed.select(
-        *[c for c in pages.columns if c != "body"],
+        *keep,
         F.when(usable, F.col("_arr")).alias("_features"),
         verdict.alias("verdict"),
+        "_nbad",
     ).select(
-        "*",
+        *keep,
+        "_features",
+        "verdict",
         F.when(F.col("verdict").isin(VERDICTS[3], VERDICTS[4]), F.size("_features").cast("long")).alias(
             "n_features"
         ),
-        F.when(F.col("verdict") == VERDICTS[3], F.size(F.filter("_features", _is_bad)).cast("long"))
-        .when(F.col("verdict") == VERDICTS[4], F.lit(0).cast("long"))
-        .alias("n_bad"),
+        F.when(F.col("verdict").isin(VERDICTS[3], VERDICTS[4]), F.col("_nbad")).alias("n_bad"),
     )
 
 
