@@ -1,9 +1,11 @@
 """Reports on merging the received batch into the stored raw layer.
 
 The batch is every loadable received feature, flattened and reduced to the newest revision
-per event id. Each report is one view of the same fold (``operators.revisions.fold``), so a
-data team can audit a merge before writing it: what it inserts, what it replaces, which day
-partitions it rewrites, which events move day, and which revisions are turned away.
+per event id. Each report is one view of the same merge, so a data team can audit it before
+writing: what it inserts, what it replaces, which day partitions it rewrites, which events move
+day, and which revisions are turned away. Reports about changes only use the change set
+(``operators.revisions.fold_changes``: an inner join the planner can broadcast); the whole
+resulting table and the turned-away revisions use the full fold.
 """
 
 from __future__ import annotations
@@ -27,6 +29,13 @@ def fold_batch(spark: SparkSession, root: str) -> DataFrame:
     return revisions.merge_batch(tables.event_store(spark, root), received_batch(spark, root))
 
 
+def batch_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Only the rows the merge inserts or updates, decided without joining the whole store's
+    rows to the batch (see ``revisions.fold_changes``)."""
+    batch = received_batch(spark, root).select(*STORED_RAW_COLUMNS)
+    return revisions.fold_changes(tables.event_store(spark, root), revisions.latest_per_key(batch))
+
+
 def version_gated_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The raw layer after merging the batch: strictly newer revisions replace, new ids insert."""
     return revisions.merged_table(fold_batch(spark, root))
@@ -34,7 +43,7 @@ def version_gated_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_updates(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows the merge replaces, with their old and new version and day."""
-    ch = fold_batch(spark, root).where(F.col("_action") == revisions.UPDATE)
+    ch = batch_changes(spark, root).where(F.col("_action") == revisions.UPDATE)
     return ch.select(
         "id",
         F.col("_old_updated").alias("old_updated"),
@@ -48,23 +57,23 @@ def upsert_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_inserts(spark: SparkSession, root: str) -> DataFrame:
     """Batch rows the merge inserts because their id is not stored yet."""
-    ch = fold_batch(spark, root).where(F.col("_action") == revisions.INSERT)
+    ch = batch_changes(spark, root).where(F.col("_action") == revisions.INSERT)
     return ch.select(*STORED_RAW_COLUMNS)
 
 
 def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows inserted, updated and affected by the merge, as a load logs them."""
-    return revisions.change_counts(fold_batch(spark, root))
+    return revisions.change_counts(batch_changes(spark, root))
 
 
 def upsert_touched_days(spark: SparkSession, root: str) -> DataFrame:
     """Day partitions the merge must rewrite, including days that updated events leave."""
-    return revisions.touched_days(fold_batch(spark, root))
+    return revisions.touched_days(batch_changes(spark, root))
 
 
 def moved_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Stored events whose accepted newer revision moves them to another UTC day."""
-    ch = fold_batch(spark, root).where(
+    ch = batch_changes(spark, root).where(
         (F.col("_action") == revisions.UPDATE) & (F.col("_old_event_date") != F.col("event_date"))
     )
     return ch.select(
