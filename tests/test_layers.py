@@ -142,3 +142,15 @@ def test_empty_command_line_run_writes_nothing(spark):
     assert report.fetched == 0 and not report.written
     # Neither the reset the run asks for nor the model rebuild happened.
     assert _rows(spark.table(layers.raw)) == raw and _rows(spark.table(layers.model)) == model
+
+
+def test_added_column_reads_null_and_widening_rewrites(spark):
+    root = data_dir("sf0.001")
+    layers = lay.Layers.scratch(spark)
+    loads.bootstrap(spark, layers, raw=tables.event_store(spark, root))
+    lay.add_columns(spark, layers.raw, [("felt", "bigint")])
+    assert spark.table(layers.raw).where(F.col("felt").isNotNull()).count() == 0
+    before = _rows(spark.table(layers.raw).select(*STORED_RAW_COLUMNS))
+    lay.widen_column(spark, layers, layers.raw, "felt", "double")
+    assert dict(spark.table(layers.raw).dtypes)["felt"] == "double"
+    assert _rows(spark.table(layers.raw).select(*STORED_RAW_COLUMNS)) == before

@@ -139,6 +139,25 @@ def add_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, st
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
 
 
+def widen_column(spark: SparkSession, layers: Layers, table: str, column: str, new_type: str) -> None:
+    """Widen a column's type (for example ``bigint`` to ``double``). Parquet files keep their
+    physical type, so this casts and rewrites every row into a new table with the wider
+    schema, drops the old table and renames the new one into its place."""
+    current = spark.table(table)
+    fields = [
+        (f.name, new_type if f.name == column else f.dataType.simpleString())
+        for f in current.schema.fields
+        if f.name != "event_date"
+    ]
+    spec = ", ".join(f"`{n}` {t}" for n, t in fields) + ", `event_date` date"
+    wider = f"{table}_widened"
+    spark.sql(f"DROP TABLE IF EXISTS {wider}")
+    spark.sql(f"CREATE TABLE {wider} ({spec}) USING parquet PARTITIONED BY (event_date)")
+    append_rows(spark, wider, current.withColumn(column, F.col(column).cast(new_type)))
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {wider} RENAME TO {table}")
+
+
 def overwrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace all rows of an unpartitioned table (the staging table)."""
     in_table_order(spark, table, rows).write.insertInto(table, overwrite=True)
