@@ -221,9 +221,10 @@ def fetch_run(spark: SparkSession, root: str, run_id: int) -> DataFrame:
     check runs over that run's page metadata before any row is returned or written."""
     parsed = _parsed(spark, root, run_id)
     flat, failures = _scan(parsed)
-    first = failures.limit(1).collect()
-    if first:
-        f = first[0]
+    # One row per failing run, so at most one here.
+    failed = failures.collect()
+    if failed:
+        f = failed[0]
         raise FetchFailed(
             f"run {run_id}: page {f['page_id']} at offset {f['page_offset']} of slice "
             f"{f['slice_start']} is {f['verdict']}"
