@@ -39,6 +39,9 @@ MAX_DAYS_PER_WRITE = 100_000
 # Raw rows are stored ordered by these columns inside each day.
 RAW_CLUSTERING: tuple[str, ...] = ("mag", "place")
 
+# Target rows per written file when sizing a partitioned write.
+ROWS_PER_FILE = 1_000_000
+
 
 def work_folder(spark: SparkSession, name: str = "tremor") -> str:
     """A fresh folder for working tables, under the cluster's shared ``spark.checkpoint.dir``.
@@ -186,11 +189,24 @@ def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def _clustered(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+def writer_count(spark: SparkSession, rows: DataFrame, days: int | None = None) -> int:
+    """Writers for a partitioned write: about one per ``ROWS_PER_FILE`` rows, at least one
+    per day up to the cluster's parallelism, and never more than the shuffle-partition
+    setting. A small rewrite of a few days thus writes a few files, not one per shuffle
+    partition, and a large one keeps files near the target size."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = rows.count()
+    if days is None:
+        days = rows.select("event_date").distinct().count()
+    spread = min(days, spark.sparkContext.defaultParallelism)
+    return max(1, min(cap, max(-(-n_rows // ROWS_PER_FILE), spread)))
+
+
+def _clustered(spark: SparkSession, table: str, rows: DataFrame, days: int | None = None) -> DataFrame:
     """Rows in table order, range-partitioned and sorted by day, then (raw tables) magnitude
     and place, or (the model) bucket.
 
-    Range bounds over the day and the clustering columns spread many small days over all
+    Range bounds over the day and the clustering columns spread many small days over the
     writers and split a hot day (an aftershock swarm) into several magnitude ranges instead
     of sending it whole to one task. Inside each file rows are ordered by the clustering
     columns, so Parquet statistics skip row groups on magnitude or place filters."""
@@ -198,8 +214,8 @@ def _clustered(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     cluster = [c for c in RAW_CLUSTERING if c in ordered.columns] or [
         c for c in ordered.columns if c == "mag_bucket"
     ]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["event_date", *cluster]
+    n = writer_count(spark, rows, days)
     return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
@@ -212,7 +228,7 @@ def _replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequen
     """Make the ``days`` partitions of ``table`` hold exactly ``rows``. Raw rows are clustered
     by magnitude, then place, inside each file so that Parquet statistics skip row groups on
     those filters."""
-    ordered = _clustered(spark, table, rows)
+    ordered = _clustered(spark, table, rows, len(days) or None)
     with dynamic_overwrite(spark):
         ordered.write.insertInto(table, overwrite=True)
     present = {r[0] for r in rows.select("event_date").distinct().collect()}
