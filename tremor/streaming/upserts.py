@@ -6,6 +6,10 @@ greatest ``updated`` first, NULL last) under the strictly-newer rule, rewriting
 partitions that change. Folding a micro-batch in arrival order gives the same store as
 applying its rows one by one, so the result does not depend on where batch boundaries fall.
 
+Each micro-batch decides against the stored keys (four columns of the raw layer, joined to
+the micro-batch's reduced revisions, broadcast when small), so the trigger interval should
+let a micro-batch amortise that scan; only the day partitions it changes are rewritten.
+
 Progress: the query's checkpoint records which input files each micro-batch read, and every
 applied micro-batch id is recorded next to the layers. A restarted query replays at most the
 batch it was in; that batch is skipped if it was recorded, and re-applying it would change
