@@ -258,6 +258,8 @@ def _page(page_id, offset, limit, n, status=200, body=None, slice_day="2021-03-1
         ([_page(1, 1, 2, 1), _page(2, 3, 2, 2)], (1, 1, False, 1)),
         # A missing offset stops the reader; later pages are not reached.
         ([_page(1, 1, 2, 2), _page(2, 5, 2, 2)], (1, 2, False, 1)),
+        # A page size below 1 reads offset 1 and stops.
+        ([_page(1, 1, 0, 2), _page(2, 2, 0, 2)], (1, 2, False, 1)),
         # Mixed page sizes: each step uses the size of the page just read; offset 4 is off
         # the path and ignored.
         ([_page(1, 1, 2, 2), _page(2, 3, 3, 3), _page(3, 4, 3, 3), _page(4, 6, 3, 1)], (3, 6, False, 6)),

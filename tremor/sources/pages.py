@@ -128,11 +128,13 @@ def _uniform_walk(meta: DataFrame) -> DataFrame:
     lattice offset before it is missing, and no response before it stopped the reader (short
     or failed). Window functions over the slice's metadata, ordered by offset."""
     step = F.col("page_limit")
-    on_lattice = meta.where((step >= 1) & (((F.col("page_offset") - 1) % step) == 0))
-    k = ((F.col("page_offset") - 1) / step).cast("long")
+    offset = F.col("page_offset")
+    # A page size below 1 lets the reader read offset 1 and nothing after it.
+    on_lattice = meta.where(((step >= 1) & (((offset - 1) % step) == 0)) | (offset == 1))
+    k = F.when(step >= 1, ((offset - 1) / step).cast("long")).otherwise(F.lit(0).cast("long"))
     w = Window.partitionBy(*SLICE_KEY).orderBy("page_offset")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    stop = (~F.col("usable") | (F.col("n_features") < step)).cast("int")
+    stop = (~F.col("usable") | (step < 1) | (F.col("n_features") < step)).cast("int")
     ranked = on_lattice.select(
         "*",
         k.alias("_k"),
