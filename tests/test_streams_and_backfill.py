@@ -72,3 +72,24 @@ def test_backfill_equals_runs_applied_one_by_one(spark):
         merged = revisions.merged_table(revisions.merge_batch(store, batch))
         store = spark.createDataFrame(merged.collect(), STORED_RAW_SCHEMA)
     assert got == _rows(store)
+
+
+def test_streams_restart_without_loss_or_double_counting(spark):
+    from tremor.streaming import counts
+
+    root = data_dir("sf0.001")
+    folder = lay.work_folder(spark)
+    out, ckpt = os.path.join(folder, "counts"), os.path.join(folder, "ckpt")
+    counts.run(spark, tables.stream_table(spark, root, "event_store"), out, ckpt)
+    first = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    counts.run(spark, tables.stream_table(spark, root, "event_store"), out, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == first
+    assert sum(r[2] for r in first) == tables.event_store(spark, root).where(F.col("mag").isNotNull()).count()
+
+    layers = lay.Layers.scratch(spark)
+    loads.bootstrap(spark, layers, raw=tables.event_store(spark, root))
+    ckpt = os.path.join(layers.location, "_ckpt")
+    upserts.run(spark, tables.stream_table(spark, root, "quake_features"), layers, ckpt)
+    merged = _rows(spark.table(layers.raw))
+    upserts.run(spark, tables.stream_table(spark, root, "quake_features"), layers, ckpt)
+    assert _rows(spark.table(layers.raw)) == merged
