@@ -154,3 +154,33 @@ def test_added_column_reads_null_and_widening_rewrites(spark):
     lay.widen_column(spark, layers, layers.raw, "felt", "double")
     assert dict(spark.table(layers.raw).dtypes)["felt"] == "double"
     assert _rows(spark.table(layers.raw).select(*STORED_RAW_COLUMNS)) == before
+
+
+def test_id_bucketed_raw_layer_merges_the_same(spark):
+    import contextlib
+    import io
+
+    root = data_dir("sf0.001")
+    batch = feat.with_event_date(feat.flatten(tables.features(spark, root)))
+    plain = lay.Layers.scratch(spark)
+    loads.bootstrap(spark, plain, raw=tables.event_store(spark, root))
+    loads.merge_into_raw(spark, plain, batch)
+
+    folder = lay.work_folder(spark)
+    tag = os.path.basename(folder).replace("-", "_")
+    bucketed = lay.Layers(folder, f"raw_{tag}", f"model_{tag}", id_buckets=4)
+    loads.bootstrap(spark, bucketed, raw=tables.event_store(spark, root))
+    loads.merge_into_raw(spark, bucketed, batch)
+    cols = list(STORED_RAW_COLUMNS)
+    assert _rows(spark.table(bucketed.raw).select(*cols)) == _rows(spark.table(plain.raw).select(*cols))
+    out = io.StringIO()
+    # When the batch is too large to broadcast, the stored side is read by bucket, unshuffled.
+    keys = spark.table(bucketed.raw).select("id", "updated")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(out):
+            keys.join(batch.groupBy("id").count(), "id").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "Bucketed: true" in out.getvalue()

@@ -61,11 +61,22 @@ def work_folder(spark: SparkSession, name: str = "tremor") -> str:
 
 @dataclasses.dataclass(frozen=True)
 class Layers:
-    """Names and location of the raw and model databases."""
+    """Names and location of the raw and model databases.
+
+    ``id_buckets`` (optional) also buckets the raw table by event id. Merges join the stored
+    keys to a batch on the id, so a bucketed raw table is read without a shuffle and only the
+    batch side is exchanged, which matters when large batches (backfills, reloads) meet a
+    large raw layer. It multiplies files per day by the bucket count, so it pays off only
+    when days hold far more rows than buckets."""
 
     location: str
     raw_db: str = "raw"
     model_db: str = "model"
+    id_buckets: int | None = None
+
+    @property
+    def raw_bucketing(self) -> str:
+        return f" CLUSTERED BY (id) INTO {int(self.id_buckets)} BUCKETS" if self.id_buckets else ""
 
     @property
     def raw(self) -> str:
@@ -107,7 +118,8 @@ def ensure(spark: SparkSession, layers: Layers) -> None:
     )
     raw = _ddl(RAW_SCHEMA) + ", `event_date` date"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {layers.raw} ({raw}) USING parquet PARTITIONED BY (event_date) "
+        f"CREATE TABLE IF NOT EXISTS {layers.raw} ({raw}) USING parquet PARTITIONED BY (event_date)"
+        f"{layers.raw_bucketing} "
         "COMMENT 'flattened seismic events, one row per event id, by UTC day of event_time'"
     )
     spark.sql(
@@ -155,7 +167,8 @@ def widen_column(spark: SparkSession, layers: Layers, table: str, column: str, n
     spec = ", ".join(f"`{n}` {t}" for n, t in fields) + ", `event_date` date"
     wider = f"{table}_widened"
     spark.sql(f"DROP TABLE IF EXISTS {wider}")
-    spark.sql(f"CREATE TABLE {wider} ({spec}) USING parquet PARTITIONED BY (event_date)")
+    bucketing = layers.raw_bucketing if table == layers.raw else ""
+    spark.sql(f"CREATE TABLE {wider} ({spec}) USING parquet PARTITIONED BY (event_date){bucketing}")
     append_rows(spark, wider, current.withColumn(column, F.col(column).cast(new_type)))
     spark.sql(f"DROP TABLE {table}")
     spark.sql(f"ALTER TABLE {wider} RENAME TO {table}")
