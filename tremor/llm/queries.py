@@ -4,14 +4,22 @@
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremor.llm import line_dedup, packing, shingle_join, speculative_bpe, token_archive, vector_dedup
+from tremor.llm import (
+    graph_search,
+    html_text,
+    language_id,
+    line_dedup,
+    packing,
+    shingle_join,
+    speculative_bpe,
+    token_archive,
+    toxicity,
+    vector_dedup,
+)
 from tremor.sources.layers import work_folder
 from tremor.sources.tables import read_table
 
@@ -24,10 +32,6 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _with_crc32(rows: DataFrame, column: str = "ids") -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32(column))
-
-
 def archived_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as compressed token ids, read them back, and describe each."""
     path = os.path.join(work_folder(spark), "tokens")
@@ -76,3 +80,42 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Link vectors of one label whose cosine is at least 0.98."""
     return vector_dedup.near_duplicates(read_table(spark, root, "embeddings"), cosine=0.98)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    embeddings = read_table(spark, root, "embeddings")
+    return graph_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a classifier that has seen four fifths of the labels."""
+    documents = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    sample = toxicity.sample_labelled(documents, read_table(spark, root, "labels"), ~held_out)
+    scored = toxicity.score(documents.select("doc_id", "text"), toxicity.fit(sample["text"], sample["toxic"]))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents from a network that has seen two thirds of them."""
+    documents = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    sample = language_id.sample_labelled(documents, ~held_out)
+    network = language_id.train(sample["text"], sample["lang"])
+    found = language_id.identify(documents.select("doc_id", "text"), network)
+    return found.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score")
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of all web pages."""
+    pages = read_table(spark, root, "pages")
+    found = html_text.extract(pages, html_text.train(html_text.sample_pages(pages)))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
