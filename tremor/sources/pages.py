@@ -13,8 +13,11 @@ recorded; the latest fetched one (ties: greatest page id) is the one the reader
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremor.operators import features as feat
@@ -57,14 +60,38 @@ def _is_bad(e: Column) -> Column:
     )
 
 
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """Let an object repeat a key (the last one counts), for frames built inside the block."""
+    key = "spark.sql.variant.allowDuplicateKeys"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def whole_json(body: Column) -> Column:
+    """The one JSON value that a text consists of, else NULL. The parser ignores whatever follows
+    a value, so the text is parsed as the first of exactly two elements of an array, which fails
+    for text behind the value, for several values, and for one that closes the array itself."""
+    end = "end of page"
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{end}"]'))), "$", "array<variant>")
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.get(pair, 1), "$", "string") == end)
+    return F.when(whole, F.get(pair, 0))
+
+
 def parse(pages: DataFrame) -> DataFrame:
     """Recorded pages (without the body) with ``_features`` (an ``array<variant>``, NULL
     unless the page is a 200 response holding an object with a features array), ``verdict``,
     ``n_features`` and ``n_bad``. Each body is parsed once and each feature checked once."""
-    v = F.try_parse_json(F.col("body"))
+    v = whole_json(F.col("body"))
     arr = F.try_variant_get(v, "$.features", "array<variant>")
     keep = [c for c in pages.columns if c != "body"]
-    parsed = pages.select(*keep, v.isNull().alias("_invalid"), arr.alias("_arr")).select(
+    with repeated_keys_allowed(pages.sparkSession):
+        read = pages.select(*keep, v.isNull().alias("_invalid"), arr.alias("_arr"))
+    parsed = read.select(
         *keep,
         "_invalid",
         "_arr",
@@ -130,7 +157,7 @@ def _uniform_walk(meta: DataFrame) -> DataFrame:
     step = F.col("page_limit")
     offset = F.col("page_offset")
     # A page size below 1 lets the reader read offset 1 and nothing after it.
-    on_lattice = meta.where(((step >= 1) & (((offset - 1) % step) == 0)) | (offset == 1))
+    on_lattice = meta.where((offset >= 1) & (((step >= 1) & (((offset - 1) % step) == 0)) | (offset == 1)))
     k = F.when(step >= 1, ((offset - 1) / step).cast("long")).otherwise(F.lit(0).cast("long"))
     w = Window.partitionBy(*SLICE_KEY).orderBy("page_offset")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
