@@ -4,6 +4,7 @@ day-window reads of the stored layers prune partitions."""
 import contextlib
 import datetime as dt
 import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -42,3 +43,26 @@ def test_layer_window_read_prunes_partitions(spark):
     plan = _plan(window)
     assert "PartitionFilters: [isnotnull(event_date" in plan
     assert "PushedFilters: []" in plan or "event_date" not in plan.split("PushedFilters:")[1].split("]")[0]
+
+
+def test_scope_bounds_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for query in (intake.scope_date_filter, intake.scope_default_filter):
+        pushed = _plan(query(spark, data_dir("sf0.01"))).split("PushedFilters:")[1].split("ReadSchema")[0]
+        assert "GreaterThanOrEqual(properties.time" in pushed and "LessThan(properties.time" in pushed
+    assert "GreaterThanOrEqual(properties.mag,3.0)" in pushed
+
+
+def test_a_large_run_is_dealt_by_event_after_the_join(spark):
+    root, key = data_dir("sf0.001"), "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plans = [
+            _plan(intake.run_fetch_summary(spark, root)),
+            _plan(loads.run_revisions(tables.features(spark, root), tables.run_scopes(spark, root))),
+        ]
+    finally:
+        spark.conf.set(key, old)
+    for plan in plans:
+        assert re.search(r"hashpartitioning\(run_id#\d+L?, id#\d+", plan)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.functions.columns import as_date, day_start_ms
 from tremor.operators import features as feat
 from tremor.operators import revisions
 from tremor.operators.scope import Scope, run_scope_predicate, validate_runs
@@ -80,12 +82,18 @@ FROM quake_features
 """
 
 
+def received_between(start, end) -> Column:
+    """Received features of an inclusive range of UTC days, stated on the stored milliseconds so
+    that the bounds reach the Parquet scan."""
+    time = F.col("properties.time")
+    return (time >= day_start_ms(start)) & (time < day_start_ms(as_date(end) + dt.timedelta(days=1)))
+
+
 def scope_date_filter(
     spark: SparkSession, root: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """Flattened features whose origin time lies in an inclusive range of UTC days."""
-    s = Scope(start_date, end_date)
-    return _flat(spark, root).where(s.dates())
+    return feat.flatten(tables.features(spark, root).where(received_between(start_date, end_date)))
 
 
 SCOPE_DATE_FILTER_SQL = f"SELECT * FROM ({_FLAT}) WHERE {_MARCH}"
@@ -121,7 +129,8 @@ def scope_default_filter(
     spark: SparkSession, root: str, start_date=DEFAULT_START, end_date=DEFAULT_END
 ) -> DataFrame:
     """Flattened features inside the full default scope: dates, magnitude 3.0+ and the box."""
-    return _flat(spark, root).where(Scope(start_date, end_date).predicate())
+    received = tables.features(spark, root).where(received_between(start_date, end_date))
+    return feat.flatten(received).where(Scope(start_date, end_date).predicate())
 
 
 SCOPE_DEFAULT_FILTER_SQL = (
@@ -202,6 +211,8 @@ def run_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     scoped = (
         flat.join(runs, flat["batch_id"] == runs["run_id"])
         .where(run_scope_predicate())
+        # The join leaves a run in one task; deal it anew, so that a large one is spread.
+        .repartition("run_id", "id")
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("in_scope"), F.count_distinct("id").alias("distinct_ids"))
     )
