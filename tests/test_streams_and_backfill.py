@@ -47,7 +47,7 @@ def test_stream_over_many_files_equals_one_replay(spark):
     stream = spark.readStream.schema(FEATURE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(flat_dir)
     upserts.run(spark, stream, layers, os.path.join(layers.location, "_ckpt"))
     assert _rows(spark.table(layers.raw)) == _rows(revision_replay_latest(spark, root))
-    quarantined = spark.read.parquet(os.path.join(layers.location, "_stream", "quarantine"))
+    quarantined = spark.read.parquet(os.path.join(layers.location, "_ckpt-quarantine"))
     assert quarantined.count() == received.where(~F.coalesce(feat.is_valid(), F.lit(False))).count()
 
 

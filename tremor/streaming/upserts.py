@@ -10,10 +10,10 @@ Each micro-batch decides against the stored keys (four columns of the raw layer,
 the micro-batch's reduced revisions, broadcast when small), so the trigger interval should
 let a micro-batch amortise that scan; only the day partitions it changes are rewritten.
 
-Progress: the query's checkpoint records which input files each micro-batch read, and every
-applied micro-batch id is recorded next to the layers. A restarted query replays at most the
-batch it was in; that batch is skipped if it was recorded, and re-applying it would change
-nothing anyway (its revisions are no longer strictly newer than what they stored).
+Progress: the query's checkpoint records which input files each micro-batch read. A restarted
+query repeats at most the batch it was in, which changes nothing: its revisions are no longer
+newer than what they stored. Refused rows are kept whole, in a quarantine folder beside the
+checkpoint, so several streams can feed the same layers one after the other.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tremor.operators import features as feat
 from tremor.operators import revisions
@@ -29,25 +28,15 @@ from tremor.plans import loads
 from tremor.sources import layers as lay
 
 
-def _applied(spark: SparkSession, path: str) -> set[int]:
-    try:
-        return {r[0] for r in spark.read.parquet(path).select("batch").collect()}
-    except Exception:
-        return set()
-
-
-def upsert_batch(layers: lay.Layers, progress: str, quarantine: str):
-    """The ``foreachBatch`` function: quarantine, fold, record."""
+def upsert_batch(layers: lay.Layers, quarantine: str):
+    """The ``foreachBatch`` function: quarantine, then fold."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _applied(spark, progress):
-            return
-        defects = feat.classify(batch).where(F.col("reason").isNotNull())
-        defects.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
+        _, refused = feat.split_quarantine(batch)
+        refused.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={batch_id}"))
         rows = feat.with_event_date(feat.flatten(batch, keep=("received_at",)))
         loads.merge_into_raw(spark, layers, rows, order=revisions.arrival_order(), reduce_first=False)
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").parquet(progress)
 
     return apply
 
@@ -58,13 +47,7 @@ def run(spark: SparkSession, stream: DataFrame, layers: lay.Layers, checkpoint:
     unfinished is completed before the first micro-batch."""
     lay.resume(spark, layers)
     query = (
-        stream.writeStream.foreachBatch(
-            upsert_batch(
-                layers,
-                os.path.join(layers.location, "_stream", "applied"),
-                os.path.join(layers.location, "_stream", "quarantine"),
-            )
-        )
+        stream.writeStream.foreachBatch(upsert_batch(layers, f"{checkpoint.rstrip('/')}-quarantine"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
