@@ -18,8 +18,6 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,8 +55,9 @@ class LoadReport:
 
 
 def stage_batch(spark: SparkSession, layers: lay.Layers, batch: DataFrame) -> int:
-    """Replace the staging table with ``batch``. ``id`` and ``event_time`` are required: a
-    NULL fails the write before the table is touched."""
+    """Replace the staging table with ``batch``. ``id`` and ``event_time`` are required. The
+    batch is computed and checked in full before the table is touched, so a refused batch or a
+    failed fetch leaves the earlier one in place."""
     checked = batch.select(
         F.when(F.col("id").isNull(), F.raise_error(F.lit("staged row without id")))
         .otherwise(F.col("id"))
@@ -68,17 +67,11 @@ def stage_batch(spark: SparkSession, layers: lay.Layers, batch: DataFrame) -> in
         .alias("event_time"),
         *[c for c in RAW_COLUMNS if c not in ("id", "event_time")],
     )
-    lay.overwrite_table(spark, layers.stage, checked)
+    with lay.kept(spark, layers, checked) as rows:
+        lay.overwrite_table(spark, layers.stage, rows)
     return spark.table(layers.stage).count()
 
 
-def _write_changes(spark: SparkSession, layers: lay.Layers, changes: DataFrame) -> DataFrame:
-    """Materialize the change set once; counts, touched days and new rows all read it."""
-    path = os.path.join(layers.journal, "changes", uuid.uuid4().hex)
-    changes.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def merge_into_raw(
     spark: SparkSession,
     layers: lay.Layers,
@@ -94,6 +87,7 @@ def merge_into_raw(
     are first reduced to the newest revision per id; otherwise they are applied in ``order``.
     Writes nothing when nothing changes. With ``apply=False`` the rewrite is only journalled
     (``report.txn``) and carried out later by ``layers.apply`` or ``layers.resume``."""
+    lay.resume(spark, layers)
     if reduce_first:
         rows = revisions.latest_per_key(rows.select(*columns))
     store = spark.table(layers.raw)
@@ -103,26 +97,23 @@ def merge_into_raw(
             for c in columns
         ]
     )
-    ch = _write_changes(spark, layers, revisions.fold_changes(narrow, rows, order, columns))
-    counts = {r["_action"]: r["n"] for r in ch.groupBy("_action").agg(F.count(F.lit(1)).alias("n")).collect()}
-    report = LoadReport(inserted=counts.get(revisions.INSERT, 0), updated=counts.get(revisions.UPDATE, 0))
-    if not counts:
-        return report
-    updates = ch.where(F.col("_action") == revisions.UPDATE)
-    days = (
-        ch.select("event_date")
-        .union(updates.select(F.col("_old_event_date").alias("event_date")))
-        .distinct()
-    )
-    touched = sorted(r[0] for r in days.collect())
-    removed = updates.select(
-        "id", F.col("_old_updated").alias("updated"), F.col("_old_event_date").alias("event_date")
-    )
-    kept = store.where(F.col("event_date").isin(touched)).join(
-        removed, ["id", "updated", "event_date"], "left_anti"
-    )
-    new_days = kept.select(*columns).unionByName(ch.select(*columns))
-    report.txn = lay.journal(spark, layers, layers.raw, new_days, touched)
+    # Counts, touched days and new rows all read the change set, which is computed once.
+    with lay.kept(spark, layers, revisions.fold_changes(narrow, rows, order, columns)) as ch:
+        counts = {r["_action"]: r["n"] for r in ch.groupBy("_action").agg(F.count("*").alias("n")).collect()}
+        report = LoadReport(inserted=counts.get(revisions.INSERT, 0), updated=counts.get(revisions.UPDATE, 0))
+        if not counts:
+            return report
+        updates = ch.where(F.col("_action") == revisions.UPDATE)
+        days = ch.select(F.explode(F.array("event_date", "_old_event_date")).alias("d")).where("d is not null")
+        touched = sorted(r[0] for r in days.distinct().collect())
+        removed = updates.select(
+            "id", F.col("_old_updated").alias("updated"), F.col("_old_event_date").alias("event_date")
+        )
+        kept = store.where(F.col("event_date").isin(touched)).join(
+            removed, ["id", "updated", "event_date"], "left_anti"
+        )
+        new_days = kept.select(*columns).unionByName(ch.select(*columns))
+        report.txn = lay.journal(spark, layers, layers.raw, new_days, touched)
     report.touched_days = touched
     if apply:
         lay.apply(spark, layers, report.txn)
@@ -142,6 +133,7 @@ def rebuild_model_days(
     days = sorted(set(days))
     if not days:
         return
+    lay.resume(spark, layers)
     if raw is None:
         raw = spark.table(layers.raw)
     # Prune partitions with a one-day margin so that a row filed under a neighbouring day
@@ -159,9 +151,12 @@ def rebuild_model_window(
 
 
 def load_table(spark: SparkSession, layers: lay.Layers, table: str, rows: DataFrame) -> None:
-    """Write rows of any days into a day-partitioned table, replacing those days."""
-    days = sorted(r[0] for r in rows.select("event_date").distinct().collect())
-    lay.commit_days(spark, layers, table, rows, days)
+    """Write rows of any days into a day-partitioned table, replacing those days. The rows are
+    computed once."""
+    lay.resume(spark, layers)
+    with lay.kept(spark, layers, rows) as stored:
+        days = sorted(r[0] for r in stored.select("event_date").distinct().collect())
+        lay.replace_days(spark, table, stored, days)
 
 
 def bootstrap(
@@ -196,50 +191,62 @@ def fetch_batch(spark: SparkSession, root: str, run) -> tuple[Scope, DataFrame]:
     return scope, fetched.where(scope.predicate())
 
 
-def ingest_run(spark: SparkSession, root: str, layers: lay.Layers, run_id: int) -> LoadReport:
-    """One requested run: fetch its pages, scope, stage, merge, rebuild its model window.
+def load_scope(
+    spark: SparkSession,
+    layers: lay.Layers,
+    rows: DataFrame,
+    scope: Scope,
+    interactive: bool = True,
+    reset: bool = False,
+) -> LoadReport:
+    """Load the rows of any source that lie in ``scope``: stage, merge, rebuild its model window.
 
-    A command-line run whose batch is empty writes nothing; any other run still resets (when
-    asked) and rebuilds its window. Repeating a run changes nothing. A write left unfinished
-    by an earlier crash is completed first."""
+    ``rows`` have the raw columns, as the live feed source and recorded pages give them. An
+    ``interactive`` load that finds nothing writes nothing; any other one still resets the layers
+    (when asked) and rebuilds its window. Repeating a load changes nothing. The fetched rows are
+    complete before anything is written, so a failed fetch leaves the layers as they were."""
+    problem = scope.problem()
+    if problem:
+        raise ValueError(f"the scope can't be loaded: {problem}")
     lay.resume(spark, layers)
-    run = _run_row(spark, root, run_id)
-    scope, batch = fetch_batch(spark, root, run)
-    n = batch.count()
-    report = LoadReport(run_id=int(run_id), fetched=n)
-    if n == 0 and run["mode"] == "cli":
-        log.info("run %s fetched nothing; nothing written", run_id)
-        return report
-    if run["reset"]:
-        lay.reset(spark, layers)
-    report.staged = stage_batch(spark, layers, batch)
+    with lay.kept(spark, layers, rows.select(*RAW_COLUMNS).where(scope.predicate())) as batch:
+        report = LoadReport(fetched=batch.count())
+        if not report.fetched and interactive:
+            log.info("nothing fetched; nothing written")
+            return report
+        report.staged = stage_batch(spark, layers, batch)
+    if reset:
+        lay.empty(spark, layers)
     merged = merge_into_raw(spark, layers, feat.with_event_date(spark.table(layers.stage)))
     report.inserted, report.updated = merged.inserted, merged.updated
     report.touched_days, report.written = merged.touched_days, True
     rebuild_model_window(spark, layers, scope.start_date, scope.end_date)
     log.info(
-        "run %s: fetched %d, staged %d, affected %d, raw %d, model %d",
-        run_id,
-        report.fetched,
-        report.staged,
-        report.inserted + report.updated,
-        spark.table(layers.raw).count(),
-        spark.table(layers.model).count(),
+        "fetched %d, staged %d, affected %d", report.fetched, report.staged, report.inserted + report.updated
     )
     return report
 
 
+def ingest_run(spark: SparkSession, root: str, layers: lay.Layers, run_id: int) -> LoadReport:
+    """One recorded run end to end: ``load_scope`` over its pages, under its own settings."""
+    run = _run_row(spark, root, run_id)
+    scope, batch = fetch_batch(spark, root, run)
+    report = load_scope(spark, layers, batch, scope, interactive=run["mode"] == "cli", reset=bool(run["reset"]))
+    report.run_id = int(run_id)
+    return report
+
+
 def ingest_interval(spark: SparkSession, root: str, layers: lay.Layers, run_id: int) -> LoadReport:
     """Scheduled first stage: fetch, stage and merge one interval; the model is untouched.
     The returned ``fetched`` count is handed to ``model_interval``."""
     lay.resume(spark, layers)
     run = _run_row(spark, root, run_id)
     _, batch = fetch_batch(spark, root, run)
-    n = batch.count()
-    report = LoadReport(run_id=int(run_id), fetched=n)
-    if n == 0:
-        return report
-    report.staged = stage_batch(spark, layers, batch)
+    with lay.kept(spark, layers, batch) as rows:
+        report = LoadReport(run_id=int(run_id), fetched=rows.count())
+        if not report.fetched:
+            return report
+        report.staged = stage_batch(spark, layers, rows)
     merged = merge_into_raw(spark, layers, feat.with_event_date(spark.table(layers.stage)))
     report.inserted, report.updated = merged.inserted, merged.updated
     report.touched_days, report.written = merged.touched_days, merged.written
@@ -261,7 +268,8 @@ def run_revisions(features: DataFrame, runs: DataFrame) -> DataFrame:
         "min_latitude", "max_latitude", "min_longitude", "max_longitude",
     )
     scoped = flat.join(r, flat["batch_id"] == r["run_id"]).where(run_scope_predicate())
-    rows = scoped.select("run_id", *STORED_RAW_COLUMNS)
+    # Dealt anew by run and event, so that a run with very many rows is spread over tasks.
+    rows = scoped.select("run_id", *STORED_RAW_COLUMNS).repartition("run_id", "id")
     packed = F.struct(F.col("updated").alias("_v"), *[F.col(c) for c in STORED_RAW_COLUMNS if c != "id"])
     latest = rows.groupBy("run_id", "id").agg(F.max(packed).alias("_r"))
     return latest.select("run_id", "id", *[F.col(f"_r.{c}").alias(c) for c in STORED_RAW_COLUMNS if c != "id"])

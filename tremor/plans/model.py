@@ -10,7 +10,7 @@ from tremor.operators import analytics, rollup
 from tremor.plans import DEFAULT_END, DEFAULT_START
 from tremor.schemas import MODEL_COLUMNS
 from tremor.sources import tables
-from tremor.sources.layers import Layers, append_rows, ensure
+from tremor.sources.layers import Layers, append_rows, ensure, kept
 
 # Shared DuckDB fragments: the UTC day of a stored instant and the magnitude bucket.
 _DAY = "CAST(timezone('UTC', event_time) AS DATE)"
@@ -40,7 +40,8 @@ def rollup_all_days(spark: SparkSession, root: str) -> DataFrame:
     back. A hot day is pre-reduced on every map task like any other day."""
     layers = Layers.scratch(spark)
     ensure(spark, layers)
-    append_rows(spark, layers.model, rollup.daily_buckets(tables.event_store(spark, root)))
+    with kept(spark, layers, rollup.daily_buckets(tables.event_store(spark, root))) as rows:
+        append_rows(spark, layers.model, rows)
     return spark.table(layers.model).select(*MODEL_COLUMNS)
 
 

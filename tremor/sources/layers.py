@@ -3,14 +3,18 @@
 Plain Parquet has no row-level ``MERGE`` or ``DELETE``, so every change is a rewrite of whole
 day partitions:
 
-1. The new contents of the touched days are computed and written to a journal folder first.
-   That cuts the lineage (the target is never overwritten while being read) and records, per
-   transaction, the target table and the exact list of days.
+1. The new contents of the touched days are computed and written to a journal table first.
+   That cuts the lineage (the target is never overwritten while being read). A second table
+   with the target and the exact list of days makes the entry complete.
 2. The days are replaced from the journal with a dynamic partition overwrite, and days left
    without rows are dropped with ``ALTER TABLE ... DROP PARTITION`` (dynamic overwrite alone
    would keep them with stale rows).
-3. A commit marker is appended. ``resume`` replays every journalled transaction without a
-   marker; replaying is idempotent because it rewrites the same days from the same rows.
+3. Both journal tables are dropped. An entry that is still there was interrupted: ``resume``
+   repeats it, which is idempotent because it rewrites the same days from the same rows.
+
+Every load finishes an interrupted write before it reads the layers, and no write can be
+journalled while another one is unfinished, so an old write never lands on newer data. A reset
+drops the journal with the layers. One process writes to a pair of layers at a time.
 
 Tables are managed tables of databases created with a ``LOCATION``, so dropping a partition,
 a table or a database (the reset) removes the data through Spark itself.
@@ -21,6 +25,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -32,10 +37,6 @@ from pyspark.sql import types as T
 
 from tremor.schemas import MODEL_SCHEMA, RAW_SCHEMA
 
-# Upper bound on the day partitions one transaction may rewrite: the list of days is small
-# calendar metadata that the driver holds (about 270 years of days).
-MAX_DAYS_PER_WRITE = 100_000
-
 # Raw rows are stored ordered by these columns inside each day.
 RAW_CLUSTERING: tuple[str, ...] = ("mag", "place")
 
@@ -51,7 +52,7 @@ def work_folder(spark: SparkSession, name: str = "tremor") -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix=f"{name}-")
         spark.conf.set("spark.checkpoint.dir", base)
@@ -91,8 +92,8 @@ class Layers:
         return f"{self.model_db}.daily_mag_buckets"
 
     @property
-    def journal(self) -> str:
-        return os.path.join(self.location, "_journal")
+    def journal_db(self) -> str:
+        return f"{self.raw_db}_journal"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Layers":
@@ -102,8 +103,31 @@ class Layers:
         return cls(folder, f"raw_{tag}", f"model_{tag}")
 
 
+COLUMN_COMMENTS = {
+    "id": "event id, stable across revisions",
+    "event_time": "origin time",
+    "updated": "time of the stored revision; only a later one replaces the row",
+    "mag": "magnitude",
+    "depth_km": "depth in km",
+    "latitude": "degrees north",
+    "longitude": "degrees east",
+    "place": "description of the location",
+    "type": "kind of event",
+    "status": "review status",
+    "event_date": "UTC day of event_time",
+    "mag_bucket": "magnitude class",
+    "event_count": "events of the day and class",
+    "avg_depth_km": "their mean depth in km, two decimals",
+}
+
+
+def _column(name: str, kind: str) -> str:
+    comment = COLUMN_COMMENTS.get(name)
+    return f"`{name}` {kind}" + (f" COMMENT '{comment}'" if comment else "")
+
+
 def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(_column(f.name, f.dataType.simpleString()) for f in schema.fields)
 
 
 def ensure(spark: SparkSession, layers: Layers) -> None:
@@ -116,7 +140,11 @@ def ensure(spark: SparkSession, layers: Layers) -> None:
         f"CREATE DATABASE IF NOT EXISTS {layers.model_db} COMMENT 'curated daily model' "
         f"LOCATION '{os.path.join(layers.location, layers.model_db)}'"
     )
-    raw = _ddl(RAW_SCHEMA) + ", `event_date` date"
+    spark.sql(
+        f"CREATE DATABASE IF NOT EXISTS {layers.journal_db} COMMENT 'unfinished writes' "
+        f"LOCATION '{os.path.join(layers.location, layers.journal_db)}'"
+    )
+    raw = f"{_ddl(RAW_SCHEMA)}, {_column('event_date', 'date')}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {layers.raw} ({raw}) USING parquet PARTITIONED BY (event_date)"
         f"{layers.raw_bucketing} "
@@ -133,12 +161,21 @@ def ensure(spark: SparkSession, layers: Layers) -> None:
 
 
 def reset(spark: SparkSession, layers: Layers) -> None:
-    """Drop both layers with their data (missing ones are ignored), then recreate them empty."""
+    """Drop both layers with their data and any unfinished write (missing ones are ignored),
+    then recreate them empty."""
+    spark.sql(f"DROP DATABASE IF EXISTS {layers.journal_db} CASCADE")
     spark.sql(f"DROP DATABASE IF EXISTS {layers.raw_db} CASCADE")
     spark.sql(f"DROP DATABASE IF EXISTS {layers.model_db} CASCADE")
     ensure(spark, layers)
 
 
+def empty(spark: SparkSession, layers: Layers) -> None:
+    """Remove all rows of the raw table and the model, but not those staged for the next merge."""
+    for table in (layers.raw, layers.model):
+        days = [r[0] for r in spark.table(table).select("event_date").distinct().collect()]
+        drop_days(spark, table, days)
+
+
 def in_table_order(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """``insertInto`` matches columns by position; select them in the table's order."""
     return rows.select(*spark.table(table).columns)
@@ -202,20 +239,15 @@ def dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def writer_count(spark: SparkSession, rows: DataFrame, days: int | None = None) -> int:
-    """Writers for a partitioned write: about one per ``ROWS_PER_FILE`` rows, at least one
-    per day up to the cluster's parallelism, and never more than the shuffle-partition
-    setting. A small rewrite of a few days thus writes a few files, not one per shuffle
-    partition, and a large one keeps files near the target size."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def writer_count(spark: SparkSession, rows: DataFrame) -> int:
+    """Writers for a partitioned write: one per ``ROWS_PER_FILE`` rows, and no fewer than the
+    cluster's parallelism or the number of rows allows. ``rows`` should be stored already, so
+    that counting them reads no more than file footers."""
     n_rows = rows.count()
-    if days is None:
-        days = rows.select("event_date").distinct().count()
-    spread = min(days, spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, max(-(-n_rows // ROWS_PER_FILE), spread)))
+    return max(1, -(-n_rows // ROWS_PER_FILE), min(n_rows, spark.sparkContext.defaultParallelism))
 
 
-def _clustered(spark: SparkSession, table: str, rows: DataFrame, days: int | None = None) -> DataFrame:
+def _clustered(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Rows in table order, range-partitioned and sorted by day, then (raw tables) magnitude
     and place, or (the model) bucket.
 
@@ -228,8 +260,7 @@ def _clustered(spark: SparkSession, table: str, rows: DataFrame, days: int | Non
         c for c in ordered.columns if c == "mag_bucket"
     ]
     keys = ["event_date", *cluster]
-    n = writer_count(spark, rows, days)
-    return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return ordered.repartitionByRange(writer_count(spark, rows), *keys).sortWithinPartitions(*keys)
 
 
 def append_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -241,7 +272,7 @@ def _replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequen
     """Make the ``days`` partitions of ``table`` hold exactly ``rows``. Raw rows are clustered
     by magnitude, then place, inside each file so that Parquet statistics skip row groups on
     those filters."""
-    ordered = _clustered(spark, table, rows, len(days) or None)
+    ordered = _clustered(spark, table, rows)
     with dynamic_overwrite(spark):
         ordered.write.insertInto(table, overwrite=True)
     present = {r[0] for r in rows.select("event_date").distinct().collect()}
@@ -264,6 +295,17 @@ def commit_days(
     return txn
 
 
+@contextmanager
+def kept(spark: SparkSession, layers: Layers, rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once into a table that lasts for the span of the block."""
+    table = f"{layers.journal_db}.kept_{uuid.uuid4().hex}"
+    rows.write.format("parquet").saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def journal(
     spark: SparkSession,
     layers: Layers,
@@ -272,21 +314,20 @@ def journal(
     days: Sequence[dt.date],
 ) -> str:
     """Write the new contents of ``days`` and the day list to the journal, without touching
-    ``table``; ``apply`` (or ``resume``) carries the transaction out."""
-    days = sorted(set(days))
-    if len(days) > MAX_DAYS_PER_WRITE:
-        raise ValueError(f"{len(days)} days in one write exceeds {MAX_DAYS_PER_WRITE}")
-    txn = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    in_table_order(spark, table, rows).write.parquet(os.path.join(layers.journal, "rows", txn))
-    manifest = [(txn, table, d) for d in days] or [(txn, table, None)]
-    spark.createDataFrame(manifest, "txn string, target string, event_date date").coalesce(1).write.mode(
-        "append"
-    ).parquet(os.path.join(layers.journal, "days"))
+    ``table``; ``apply`` (or ``resume``) carries the transaction out. An earlier write that is
+    still unfinished is an error: ``rows`` may have been computed without it."""
+    if left := pending(spark, layers):
+        raise RuntimeError(f"unfinished writes must be resumed first: {', '.join(left)}")
+    txn = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+    in_table_order(spark, table, rows).write.format("parquet").saveAsTable(f"{layers.journal_db}.rows_{txn}")
+    manifest = [(table, d) for d in sorted(set(days))] or [(table, None)]
+    listed = spark.createDataFrame(manifest, "target string, event_date date").coalesce(1)
+    listed.write.format("parquet").saveAsTable(f"{layers.journal_db}.days_{txn}")
     return txn
 
 
 def journalled_rows(spark: SparkSession, layers: Layers, txn: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(layers.journal, "rows", txn))
+    return spark.table(f"{layers.journal_db}.rows_{txn}")
 
 
 def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
@@ -295,35 +336,18 @@ def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequenc
 
 
 def apply(spark: SparkSession, layers: Layers, txn: str) -> None:
-    """Apply one journalled transaction and mark it committed (safe to repeat)."""
-    meta = (
-        spark.read.parquet(os.path.join(layers.journal, "days"))
-        .where(F.col("txn") == txn)
-        .collect()
-    )
-    table = meta[0]["target"]
+    """Apply one journalled transaction, then drop its entry (safe to repeat until then)."""
+    meta = spark.table(f"{layers.journal_db}.days_{txn}").collect()
     days = [r["event_date"] for r in meta if r["event_date"] is not None]
-    rows = spark.read.parquet(os.path.join(layers.journal, "rows", txn))
-    _replace_days(spark, table, rows, days)
-    spark.createDataFrame([(txn,)], "txn string").write.mode("append").parquet(
-        os.path.join(layers.journal, "committed")
-    )
+    _replace_days(spark, meta[0]["target"], journalled_rows(spark, layers, txn), days)
+    spark.sql(f"DROP TABLE {layers.journal_db}.days_{txn}")
+    spark.sql(f"DROP TABLE {layers.journal_db}.rows_{txn}")
 
 
 def pending(spark: SparkSession, layers: Layers) -> list[str]:
-    """Journalled transactions without a commit marker, oldest first."""
-    days_path = os.path.join(layers.journal, "days")
-    done_path = os.path.join(layers.journal, "committed")
-    try:
-        txns = spark.read.parquet(days_path).select("txn").distinct()
-    except Exception:
-        return []
-    try:
-        done = spark.read.parquet(done_path)
-        txns = txns.join(done, "txn", "left_anti")
-    except Exception:
-        pass
-    return sorted(r["txn"] for r in txns.collect())
+    """Transactions that were journalled but not finished, oldest first."""
+    entries = spark.sql(f"SHOW TABLES IN {layers.journal_db} LIKE 'days_*'").collect()
+    return sorted(r["tableName"].removeprefix("days_") for r in entries)
 
 
 def resume(spark: SparkSession, layers: Layers) -> list[str]:
