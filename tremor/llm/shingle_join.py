@@ -115,49 +115,49 @@ def _sets(documents: DataFrame, width: int, similarity: float) -> DataFrame:
     return _texts(documents).mapInPandas(rows, SETS)
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, width: int, similarity: float, folder: str) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose shingle sets reach the similarity."""
-    spark = pairs.sparkSession
-    part, whole = _ratio(similarity)
+def _known(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of the documents named by ``ids`` (node): node, size and shingles."""
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for a, b in slices(texts):
-                found = [s.tobytes() for s in shingle_sets(texts[a:b], width)]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "shingles": found})
+                sets = shingle_sets(texts[a:b], width)
+                found = {"size": [len(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
+                yield pd.DataFrame({"node": batch["doc_id"].iloc[a:b].to_numpy(), **found})
+
+    some = _texts(documents).join(ids.withColumnRenamed("node", "doc_id"), "doc_id")
+    return some.mapInPandas(rows, "node bigint, size bigint, shingles binary")
+
+
+def _verified(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) of nodes whose shingle sets reach the similarity."""
+    part, whole = _ratio(similarity)
 
     def linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, _U), np.frombuffer(y, _U)
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x, _U), np.frombuffer(y, _U)])
                 both.sort()
                 same = int((both[1:] == both[:-1]).sum())
                 keep.append(whole * same >= part * (len(both) - same))
             yield batch.loc[keep, ["a", "b"]]
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    path = os.path.join(folder, "sets")
-    _texts(documents).join(ids, "doc_id").mapInPandas(sets, "doc_id bigint, shingles binary").write.parquet(path)
-    known = spark.read.schema("doc_id bigint, shingles binary").parquet(path)
-    both = pairs.join(known.toDF("a", "x"), "a").join(known.toDF("b", "y"), "b")
+    sets = known.select("node", "shingles")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     return both.select("a", "b", "x", "y").mapInPandas(linked, "a bigint, b bigint")
 
 
-def _sketches(documents: DataFrame, width: int) -> DataFrame:
-    """The bit sketch of each document: node, size and sketch."""
+def _sketches(known: DataFrame) -> DataFrame:
+    """The bit sketch of each node: node, size and sketch."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = batch["text"].tolist()
-            for a, b in slices(texts):
-                sets = shingle_sets(texts[a:b], width)
-                found = {"size": [len(s) for s in sets], "sketch": [bit_sketch(s).tobytes() for s in sets]}
-                yield pd.DataFrame({"node": batch["doc_id"].iloc[a:b].to_numpy(), **found})
+            sketches = [bit_sketch(np.frombuffer(x, _U)).tobytes() for x in batch.pop("shingles")]
+            yield batch.assign(sketch=sketches)
 
-    return _texts(documents).mapInPandas(rows, "node bigint, size bigint, sketch binary")
+    return known.mapInPandas(rows, "node bigint, size bigint, sketch binary")
 
 
 def _across(shared: DataFrame, similarity: float) -> DataFrame:
@@ -233,8 +233,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     least = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     shared = stored(keys.join(least, "key").select("key", "node", "least"), "shared")
 
+    # The only texts that are read again: those of nodes with a common key.
+    known = stored(_known(documents, shared.select("node").distinct(), width), "known")
     first = shared.where("node <> least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_verified(first, documents, width, similarity, os.path.join(folder, "first")), "links")
+    links = stored(_verified(first, known, similarity), "links")
     found = components(links)
 
     placed = stored(
@@ -256,10 +258,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     )
     dealt = stored(dealt, "undecided")
     if not dealt.isEmpty():
-        ids = dealt.select(F.col("node").alias("doc_id")).distinct()
-        sketches = _sketches(_texts(documents).join(ids, "doc_id"), width)
+        sketches = _sketches(known.join(dealt.select("node").distinct(), "node", "left_semi"))
         more = stored(_across(dealt.join(sketches, "node"), similarity), "across")
-        links = links.union(_verified(more, documents, width, similarity, os.path.join(folder, "second")))
+        links = links.union(_verified(more, known, similarity))
         found = components(links)
 
     joined = members.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
