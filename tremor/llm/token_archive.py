@@ -27,7 +27,7 @@ from tremor.llm.encoding import library_encoder, slices, tokenizer_text
 BLOCK_IDS = 4_000_000
 
 BLOCKS = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
-DOCUMENTS = "doc_id bigint, shard int, block int, place bigint, ids binary"
+DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 
 
 def write(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -84,9 +84,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                     yield pd.DataFrame(
                         {
                             "doc_id": pd.array([None if k is None or k != k else int(k) for k in row.doc_ids[part]], "Int64"),
-                            "shard": row.shard,
-                            "block": row.block,
-                            "place": starts[part],
+                            "start": row.offset + starts[part],
                             "ids": [ids[a:b].tobytes() for a, b in zip(starts[part], ends[part])],
                         }
                     )
@@ -101,9 +99,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         .join(shards, "shard")
         .select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("offset"))
     )
-    return (
-        stored.select("shard", "block", "doc_ids", "lengths", "coded")
-        .mapInPandas(documents, DOCUMENTS)
-        .join(offsets, ["shard", "block"])
-        .select("doc_id", (F.col("offset") + F.col("place")).alias("start"), "ids")
+    # The offsets join the coded blocks, which are several times smaller than their ids.
+    return stored.join(offsets, ["shard", "block"]).select("offset", "doc_ids", "lengths", "coded").mapInPandas(
+        documents, DOCUMENTS
     )
