@@ -6,12 +6,14 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from tremor.operators import features as feat
 from tremor.operators.scope import Scope
-from tremor.plans import loads
-from tremor.schemas import RAW_COLUMNS, TABLE_SCHEMAS
+from tremor.operators.rollup import daily_buckets
+from tremor.plans import jobs, loads, merge
+from tremor.schemas import MODEL_COLUMNS, RAW_COLUMNS, TABLE_SCHEMAS
 from tremor.sources import layers as lay
-from tremor.sources import pages
+from tremor.sources import pages, tables
 from tremor.streaming import upserts
 
 DAY = dt.datetime(2022, 3, 5, 12, tzinfo=dt.timezone.utc)
@@ -83,7 +85,7 @@ def test_load_any_scope(spark, layers):
     assert loads.load_scope(spark, layers, events(spark, "c"), SCOPE, reset=True).inserted == 1
     assert stored(spark, layers) == ["c"]
     assert loads.load_scope(spark, layers, nothing, SCOPE, interactive=False, reset=True).written
-    assert stored(spark, layers) == [] and spark.table(layers.model).count() == 0
+    assert stored(spark, layers) == ["c"] and spark.table(layers.model).count() == 1
 
 
 def test_two_streams_feed_the_same_layers(spark, layers, tmp_path):
@@ -130,3 +132,22 @@ def test_only_one_complete_json_value_is_a_page(spark, body, verdict):
     page = spark.createDataFrame([(1, 200, body)], "page_id long, http_status int, body string")
     assert pages.parse(page).first()["verdict"] == verdict
     assert set(RAW_COLUMNS) >= {"id", "event_time"}
+
+
+def test_only_touched_days_are_refreshed(spark):
+    root = data_dir("sf0.001")
+    days = [r["event_date"] for r in merge.upsert_touched_days(spark, root).collect()]
+    fresh = daily_buckets(merge.version_gated_upsert(spark, root)).where(F.col("event_date").isin(days))
+    old = tables.mag_rollup(spark, root).where(~F.col("event_date").isin(days))
+    expected = old.select(*MODEL_COLUMNS).union(fresh.select(*MODEL_COLUMNS))
+    found = jobs.merge_refresh_touched_days(spark, root)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+
+
+def test_a_chosen_scope_changes_only_its_window(spark):
+    root = data_dir("sf0.001")
+    found = jobs.load_chosen_scope(spark, root)
+    inside = F.col("event_date").between("2022-03-01", "2022-03-31")
+    old = tables.mag_rollup(spark, root).select(*MODEL_COLUMNS)
+    assert found.where(~inside).exceptAll(old.where(~inside)).count() == 0
+    assert found.where(~inside).count() == old.where(~inside).count() and found.where(inside).count() > 0

@@ -202,8 +202,8 @@ def load_scope(
     """Load the rows of any source that lie in ``scope``: stage, merge, rebuild its model window.
 
     ``rows`` have the raw columns, as the live feed source and recorded pages give them. An
-    ``interactive`` load that finds nothing writes nothing; any other one still resets the layers
-    (when asked) and rebuilds its window. Repeating a load changes nothing. The fetched rows are
+    ``interactive`` load that finds nothing writes nothing; any other one still rebuilds its
+    window. With ``reset``, rows that were found replace all others. Repeating a load changes nothing. The fetched rows are
     complete before anything is written, so a failed fetch leaves the layers as they were."""
     problem = scope.problem()
     if problem:
@@ -215,7 +215,7 @@ def load_scope(
             log.info("nothing fetched; nothing written")
             return report
         report.staged = stage_batch(spark, layers, batch)
-    if reset:
+    if reset and report.fetched:
         lay.empty(spark, layers)
     merged = merge_into_raw(spark, layers, feat.with_event_date(spark.table(layers.stage)))
     report.inserted, report.updated = merged.inserted, merged.updated
@@ -233,6 +233,8 @@ def ingest_run(spark: SparkSession, root: str, layers: lay.Layers, run_id: int)
     scope, batch = fetch_batch(spark, root, run)
     report = load_scope(spark, layers, batch, scope, interactive=run["mode"] == "cli", reset=bool(run["reset"]))
     report.run_id = int(run_id)
+    if run["reset"] and report.written and not report.fetched:
+        lay.empty(spark, layers)  # a recorded reset holds for a scheduled run without events too
     return report
 
 
