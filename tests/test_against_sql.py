@@ -61,6 +61,9 @@ WRITES = [
     (jobs.model_interval_after_ingest, jobs.MODEL_INTERVAL_AFTER_INGEST_SQL),
     (jobs.backfill_replay_runs, merge.BACKFILL_REPLAY_RUNS_SQL),
     (streams.stream_feature_upsert, merge.STREAM_FEATURE_UPSERT_SQL),
+    (jobs.backfill_model_windows, jobs.BACKFILL_MODEL_WINDOWS_SQL),
+    (jobs.load_chosen_scope, jobs.LOAD_CHOSEN_SCOPE_SQL),
+    (jobs.merge_refresh_touched_days, jobs.MERGE_REFRESH_TOUCHED_DAYS_SQL),
 ]
 
 
