@@ -14,12 +14,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-# Chunks remembered per worker; the memory of the table starts afresh beyond this many.
+# Chunks remembered per worker; a table that has grown beyond it starts afresh with the next texts.
 REMEMBERED = 700_000
 
 # A full stop or comma that ends a word before white space is a piece of its own for the
-# tokenizer, so it can be parted from the word, which is then met more often.
-_STOPS = re.compile(rb"(?<=[A-Za-z])([.,])(?=[ \n])")
+# tokenizer, so it can be parted from the word, which is then met more often. The pattern starts
+# with the stop itself, as a search for two characters skips all others quickly.
+_STOPS = re.compile(rb"([.,])(?<=[A-Za-z].)(?=[ \n])")
 
 # Characters of text split into chunks at one time.
 SLICE_CHARS = 2_000_000
@@ -48,6 +49,18 @@ def chunks_of(text: str | None) -> list[bytes]:
     return raw.split()
 
 
+class _Numbers(dict):
+    """Numbers chunks in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        self.new: list[bytes] = []
+
+    def __missing__(self, chunk: bytes) -> int:
+        self.new.append(chunk)
+        number = self[chunk] = len(self)
+        return number
+
+
 class ChunkEncoder:
     """Encodes texts with ``encode``, which gives the ids of each of a list of chunks."""
 
@@ -57,16 +70,18 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._known = _Numbers()
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 14, np.int64)
         self._used = 0
 
-    def _learn(self, chunks: list[bytes]) -> None:
+    def _learn(self) -> None:
+        """Encode the chunks that have a number but no ids yet."""
+        chunks, self._known.new = self._known.new, []
         found = self._encode([c.decode() for c in chunks])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        first, used = len(self._known), self._used
+        first, used = len(self._known) - len(chunks), self._used
         while used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
         while first + len(chunks) + 1 > len(self._starts):
@@ -74,7 +89,6 @@ class ChunkEncoder:
         self._ids[used : used + len(ids)] = ids
         self._starts[first + 1 : first + len(chunks) + 1] = used + np.cumsum(lengths)
         self._used = used + len(ids)
-        self._known.update(zip(chunks, range(first, first + len(chunks))))
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other, and the number of ids of each text.
@@ -82,13 +96,11 @@ class ChunkEncoder:
         A null text has no ids."""
         words = [chunks_of(t) for t in texts]
         flat = [w for x in words for w in x]
-        new = list(set(flat) - self._known.keys())
-        if len(self._known) + len(new) > self._remembered and self._known:
+        if len(self._known) > self._remembered:
             self._forget()
-            new = list(set(flat))
-        if new:
-            self._learn(new)
         at = np.fromiter(map(self._known.__getitem__, flat), np.int64, len(flat))
+        if self._known.new:
+            self._learn()
         starts = self._starts[at]
         lengths = self._starts[at + 1] - starts
         ends = np.cumsum(lengths)
