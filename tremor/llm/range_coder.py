@@ -39,10 +39,9 @@ class _Model:
         self.vocabulary = vocabulary
         self.last = np.full(lanes, vocabulary, np.int64)
         self.before = np.full(lanes, vocabulary, np.int64)
-        self.next2 = np.full(1 << SLOTS, vocabulary, np.int32)
-        self.next1 = np.full(vocabulary + 1, vocabulary, np.int32)
-        self.right2 = np.zeros(1 << SLOTS, np.int8)
-        self.right1 = np.zeros(vocabulary + 1, np.int8)
+        # For each context, four times the id that last followed plus how often it was right (to 3).
+        self.next2 = np.full(1 << SLOTS, vocabulary * 4, np.int64)
+        self.next1 = np.full(vocabulary + 1, vocabulary * 4, np.int64)
         # Outcomes per pair of confidences: order 2 right, order 1 right, neither.
         self.outcomes = np.tile(np.array([1.0, 1.0, 2.0]), (32, 1))
         self.counts = np.zeros(vocabulary, np.int64)
@@ -81,18 +80,15 @@ class _Model:
     def context(self, n: int) -> None:
         """Look up the predictions for the first ``n`` lanes."""
         self.slot = (self.before[:n] * 40503 + self.last[:n] * 2654435761 >> 5) & ((1 << SLOTS) - 1)
-        self.guess2 = self.next2[self.slot]
-        self.guess1 = self.next1[self.last[:n]]
-        self.sure2 = self.right2[self.slot]
-        self.sure1 = self.right1[self.last[:n]]
-        self.mixed = (self.sure2 * 4 + self.sure1 + 16 * (self.guess1 == self.guess2)).astype(np.int64)
+        next2, next1 = self.next2[self.slot], self.next1[self.last[:n]]
+        self.guess2, self.sure2 = next2 >> 2, next2 & 3
+        self.guess1, self.sure1 = next1 >> 2, next1 & 3
+        self.mixed = self.sure2 * 4 + self.sure1 + 16 * (self.guess1 == self.guess2)
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         n, last = len(ids), self.last[: len(ids)]
-        self.next2[self.slot] = ids
-        self.next1[last] = ids
-        self.right2[self.slot] = np.where(self.guess2 == ids, np.minimum(self.sure2 + 1, 3), 0)
-        self.right1[last] = np.where(self.guess1 == ids, np.minimum(self.sure1 + 1, 3), 0)
+        self.next2[self.slot] = ids * 4 + np.minimum(self.sure2 + 1, 3) * (self.guess2 == ids)
+        self.next1[last] = ids * 4 + np.minimum(self.sure1 + 1, 3) * (self.guess1 == ids)
         self.outcomes += np.bincount(self.mixed * 3 + outcome, minlength=96).reshape(32, 3)
         self.before[:n] = last
         self.last[:n] = ids
@@ -125,13 +121,13 @@ def encode(ids: np.ndarray) -> bytes:
     digits = np.zeros((lanes, steps * 3 + 4), np.uint32)
     at = np.zeros(lanes, np.int64)
 
-    def settle(who: np.ndarray) -> None:
+    def settle() -> None:
         """Carry over, then write 16 bits of every lane whose range has become small."""
-        over = who[low[who] > _LOW]
+        over = np.flatnonzero(low > _LOW)
         if len(over):
             digits[over, at[over] - 1] += 1
             low[over] &= _LOW
-        who = who[width[who] < _SMALL]
+        who = np.flatnonzero(width < _SMALL)
         while len(who):
             x = low[who]
             digits[who, at[who]] = x >> _U(32)
@@ -140,19 +136,18 @@ def encode(ids: np.ndarray) -> bytes:
             width[who] <<= _16
             who = who[width[who] < _SMALL]
 
-    everyone = np.arange(lanes)
     short = n - (lanes - 1) * steps
     for step in range(steps):
-        who = everyone if step < short else everyone[:-1]
-        x = by_step[step, : len(who)]
-        model.context(len(who))
+        busy = lanes if step < short else lanes - 1
+        x = by_step[step, :busy]
+        model.context(busy)
         outcome = np.where(model.guess2 == x, 0, np.where(model.guess1 == x, 1, 2))
         edge = model.mixed * 4 + outcome
         below = model.edges[edge]
-        part = width[: len(who)] >> _U(MIX_BITS)
-        low[: len(who)] += part * below
-        width[: len(who)] = part * (model.edges[edge + 1] - below)
-        settle(who)
+        part = width[:busy] >> _U(MIX_BITS)
+        low[:busy] += part * below
+        width[:busy] = part * (model.edges[edge + 1] - below)
+        # A range of 32 bits at least has room for both choices of a step.
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
             y = x[rest]
@@ -160,13 +155,14 @@ def encode(ids: np.ndarray) -> bytes:
             part = width[rest] >> _U(FREQUENCY_BITS)
             low[rest] += part * below
             width[rest] = part * (model.cumulated[y + 1] - below)
-            settle(rest)
+        settle()
         model.learn(x, outcome)
     # Two more digits name a value inside the last range, whatever is read after them.
     low += _U(0xFFFF)
     over = np.flatnonzero(low > _LOW)
     digits[over, at[over] - 1] += 1
     low &= _LOW
+    everyone = np.arange(lanes)
     digits[everyone, at] = low >> _U(32)
     digits[everyone, at + 1] = (low >> _16) & _U(0xFFFF)
     at += 2
@@ -196,28 +192,25 @@ def decode(block: bytes) -> np.ndarray:
     model = _Model(lanes, vocabulary)
     by_step = np.zeros((steps, lanes), np.int64)
 
-    def settle(who: np.ndarray) -> None:
-        who = who[width[who] < _SMALL]
+    def settle() -> None:
+        who = np.flatnonzero(width < _SMALL)
         while len(who):
             code[who] = code[who] << _16 | digits[np.minimum(at[who], len(digits) - 1)]
             at[who] += 1
             width[who] <<= _16
             who = who[width[who] < _SMALL]
 
-    everyone = np.arange(lanes)
     short = n - (lanes - 1) * steps
     for step in range(steps):
-        who = everyone if step < short else everyone[:-1]
-        model.context(len(who))
+        busy = lanes if step < short else lanes - 1
+        model.context(busy)
         first = model.mixed * 4
-        part = width[: len(who)] >> _U(MIX_BITS)
-        value = code[: len(who)] // part
-        outcome = (value >= model.edges[first + 1]).astype(np.int64) + (value >= model.edges[first + 2])
+        part, value = width[:busy] >> _U(MIX_BITS), code[:busy]
+        outcome = (value >= part * model.edges[first + 1]).astype(np.int64) + (value >= part * model.edges[first + 2])
         below = model.edges[first + outcome]
-        code[: len(who)] -= part * below
-        width[: len(who)] = part * (model.edges[first + outcome + 1] - below)
-        settle(who)
-        x = np.where(outcome == 0, model.guess2, model.guess1).astype(np.int64)
+        code[:busy] -= part * below
+        width[:busy] = part * (model.edges[first + outcome + 1] - below)
+        x = np.where(outcome == 0, model.guess2, model.guess1)
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
             part = width[rest] >> _U(FREQUENCY_BITS)
@@ -225,11 +218,11 @@ def decode(block: bytes) -> np.ndarray:
             below = model.cumulated[y]
             code[rest] -= part * below
             width[rest] = part * (model.cumulated[y + 1] - below)
-            settle(rest)
             x[rest] = y
+        settle()
         if len(x) and int(x.max()) >= vocabulary:
             raise ValueError("a block of token ids is damaged")
-        by_step[step, : len(who)] = x
+        by_step[step, :busy] = x
         model.learn(x, outcome)
     ids = by_step.T.reshape(-1)[:n].astype(np.uint32)
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
