@@ -258,6 +258,10 @@ def _page(page_id, offset, limit, n, status=200, body=None, slice_day="2021-03-1
         ([_page(1, 1, 2, 1), _page(2, 3, 2, 2)], (1, 1, False, 1)),
         # A missing offset stops the reader; later pages are not reached.
         ([_page(1, 1, 2, 2), _page(2, 5, 2, 2)], (1, 2, False, 1)),
+        # A slice whose first page was never answered has a row of its own; an offset below 1
+        # isn't a page.
+        ([_page(1, 3, 2, 2), _page(2, 5, 2, 1)], (0, 0, False, None)),
+        ([_page(1, 0, 1, 1), _page(2, 1, 1, 1), _page(3, 2, 1, 0)], (2, 1, False, 2)),
         # A page size below 1 reads offset 1 and stops.
         ([_page(1, 1, 0, 2), _page(2, 2, 0, 2)], (1, 2, False, 1)),
         # Mixed page sizes: each step uses the size of the page just read; offset 4 is off
@@ -267,7 +271,7 @@ def _page(page_id, offset, limit, n, status=200, body=None, slice_day="2021-03-1
 )
 def test_paging(spark, pages, expected):
     df = spark.createDataFrame(pages, PAGE_SCHEMA)
-    got = pg.slice_summary(pg.consumed_pages(pg.parse(df))).collect()
+    got = pg.slice_summary(pg.parse(df)).collect()
     assert [(r["pages_read"], r["features_read"], r["failed"], r["last_offset"]) for r in got] == [expected]
 
 

@@ -115,11 +115,12 @@ walk AS (
 
 PAGED_EXTRACTION_SQL = f"""
 {PAGE_WALK_CTE}
-SELECT batch_id, slice_start, COUNT(*)::BIGINT AS pages_read,
-       SUM(CASE WHEN http_status = 200 AND has_features THEN nf ELSE 0 END)::BIGINT AS features_read,
-       bool_or(NOT (http_status = 200 AND has_features)) AS failed,
+SELECT batch_id, slice_start, COUNT(page_id)::BIGINT AS pages_read,
+       COALESCE(SUM(CASE WHEN http_status = 200 AND has_features THEN nf ELSE 0 END), 0)::BIGINT AS features_read,
+       COALESCE(bool_or(NOT (http_status = 200 AND has_features)), false) AS failed,
        arg_max(page_offset, seq)::BIGINT AS last_offset
-FROM walk GROUP BY batch_id, slice_start
+FROM (SELECT DISTINCT batch_id, slice_start FROM feed_pages) LEFT JOIN walk USING (batch_id, slice_start)
+GROUP BY batch_id, slice_start
 """
 
 # Flat rows of every run's consumed pages, runs with a failing consumed page left out.
@@ -190,7 +191,7 @@ WHERE k.run_id = (SELECT run_id FROM default_run)
 
 def paged_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Per run and slice: what a paging reader consumes before it stops."""
-    return pg.slice_summary(pg.consumed_pages(_parsed(spark, root)))
+    return pg.slice_summary(_parsed(spark, root))
 
 
 def _scan(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

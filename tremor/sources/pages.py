@@ -16,15 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.operators import features as feat
-from tremor.sources import walk
-
-# The walk runs in Python workers; ship its module by value so workers need no install.
-cloudpickle.register_pickle_by_value(walk)
 
 # Verdicts of a recorded page, in the order they are checked.
 VERDICTS: tuple[str, ...] = ("http_error", "invalid_json", "no_features", "bad_feature", "ok")
@@ -143,48 +138,29 @@ def chosen_responses(meta: DataFrame) -> DataFrame:
     return picked.select(*group, "_r.page_id", *[f"_r.{c}" for c in others])
 
 
-CONSUMED_SCHEMA = (
-    "batch_id long, slice_start timestamp, page_offset long, page_id long, seq long, "
-    "usable boolean, n_features long"
-)
-
-
-def _uniform_walk(meta: DataFrame) -> DataFrame:
-    """The walk over slices whose responses all share one page size ``L``: the reader visits
-    offsets 1, 1+L, 1+2L, ... so a response is consumed when it sits on that lattice, no
-    lattice offset before it is missing, and no response before it stopped the reader (short
-    or failed). Window functions over the slice's metadata, ordered by offset."""
-    step = F.col("page_limit")
-    offset = F.col("page_offset")
-    # A page size below 1 lets the reader read offset 1 and nothing after it.
-    on_lattice = meta.where((offset >= 1) & (((step >= 1) & (((offset - 1) % step) == 0)) | (offset == 1)))
-    k = F.when(step >= 1, ((offset - 1) / step).cast("long")).otherwise(F.lit(0).cast("long"))
-    w = Window.partitionBy(*SLICE_KEY).orderBy("page_offset")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    stop = (~F.col("usable") | (step < 1) | (F.col("n_features") < step)).cast("int")
-    ranked = on_lattice.select(
-        "*",
-        k.alias("_k"),
-        (F.row_number().over(w) - 1).alias("_rn"),
-        F.coalesce(F.sum(stop).over(before), F.lit(0)).alias("_stops_before"),
-    )
-    return ranked.where((F.col("_k") == F.col("_rn")) & (F.col("_stops_before") == 0)).select(
-        *SLICE_KEY,
-        "page_offset",
-        "page_id",
-        (F.col("_k") + 1).alias("seq"),
-        "usable",
-        F.when(F.col("usable"), F.col("n_features")).otherwise(F.lit(0)).cast("long").alias("n_features"),
-    )
+CONSUMED = "array<struct<page_offset:bigint,page_id:bigint,seq:bigint,usable:boolean,n_features:bigint>>"
 
 
-def consumed_pages(parsed: DataFrame) -> DataFrame:
-    """The responses a paging reader consumes per slice, in reading order (``seq``).
+def _read_next(state: Column, page: Column) -> Column:
+    """The reader's state after passing one recorded response: it reads the one at the offset
+    it wants ``next``, and wants none after a failed or short page."""
+    size, usable, count = page["page_limit"], page["usable"], page["n_features"]
+    read = F.struct(
+        page["page_offset"].alias("page_offset"),
+        page["page_id"].alias("page_id"),
+        (F.size(state["pages"]) + 1).cast("long").alias("seq"),
+        usable.alias("usable"),
+        F.when(usable, count.cast("long")).otherwise(F.lit(0).cast("long")).alias("n_features"),
+    )
+    after = F.when(usable & (size >= 1) & (count >= size), page["page_offset"] + size)
+    moved = F.struct(after.alias("next"), F.concat(state["pages"], F.array(read)).alias("pages"))
+    return F.when(page["page_offset"] == state["next"], moved).otherwise(state)
 
-    Slices whose responses share one page size are walked with window functions. A slice
-    with mixed page sizes is walked in a Python worker, since each next offset depends on the
-    page just read; it runs per slice over page metadata only (offsets, sizes and feature
-    counts, never page bodies or features), one row per recorded offset."""
+
+def slice_walks(parsed: DataFrame) -> DataFrame:
+    """One row per recorded slice with ``pages``, the responses that a paging reader consumes in
+    reading order (none when offset 1 was never answered). Only page metadata is gathered per
+    slice (offsets, sizes and feature counts, never page bodies or features)."""
     meta = chosen_responses(
         parsed.select(
             "page_id",
@@ -196,27 +172,29 @@ def consumed_pages(parsed: DataFrame) -> DataFrame:
             F.size("_features").alias("n_features"),
         )
     )
-    sizes = meta.groupBy(*SLICE_KEY).agg(
-        (F.min("page_limit") == F.max("page_limit")).alias("_uniform")
-    )
-    tagged = meta.join(sizes, list(SLICE_KEY))
-    uniform = _uniform_walk(tagged.where(F.col("_uniform")).drop("_uniform"))
-    mixed = (
-        tagged.where(~F.col("_uniform"))
-        .drop("_uniform")
-        .groupBy(*SLICE_KEY)
-        .applyInPandas(walk.follow_offsets, CONSUMED_SCHEMA)
+    page = F.struct("page_offset", "page_id", "page_limit", "usable", "n_features")
+    start = F.struct(F.lit(1).cast("long").alias("next"), F.array().cast(CONSUMED).alias("pages"))
+    return (
+        meta.groupBy(*SLICE_KEY)
+        .agg(F.sort_array(F.collect_list(page)).alias("_found"))
+        .select(*SLICE_KEY, F.aggregate("_found", start, _read_next)["pages"].alias("pages"))
     )
-    return uniform.unionByName(mixed)
 
 
-def slice_summary(consumed: DataFrame) -> DataFrame:
+def consumed_pages(parsed: DataFrame) -> DataFrame:
+    """The responses a paging reader consumes per slice, in reading order (``seq``)."""
+    return slice_walks(parsed).select(*SLICE_KEY, F.inline("pages"))
+
+
+def slice_summary(parsed: DataFrame) -> DataFrame:
     """Per slice: pages read, features read, whether reading failed, last offset read."""
-    return consumed.groupBy(*SLICE_KEY).agg(
-        F.count(F.lit(1)).alias("pages_read"),
-        F.sum("n_features").cast("long").alias("features_read"),
-        (~F.bool_and("usable")).alias("failed"),
-        F.max_by("page_offset", "seq").alias("last_offset"),
+    features = F.aggregate("pages", F.lit(0).cast("long"), lambda n, page: n + page["n_features"])
+    return slice_walks(parsed).select(
+        *SLICE_KEY,
+        F.size("pages").cast("long").alias("pages_read"),
+        features.alias("features_read"),
+        F.exists("pages", lambda page: ~page["usable"]).alias("failed"),
+        F.get(F.reverse("pages"), F.lit(0))["page_offset"].alias("last_offset"),
     )
 
 
