@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tremor.llm import (
+    encoding,
     graph_search,
     html_text,
     language_id,
@@ -66,6 +67,22 @@ def test_range_coder_round_trip(n, bound):
     assert range_coder.decode(range_coder.encode(ids)).tolist() == ids.tolist()
 
 
+def test_range_coder_meets_rare_ids_after_sure_predictions():
+    draw = np.random.default_rng(7)
+    ids = np.zeros(60_000, np.uint32)
+    ids[draw.integers(0, len(ids), 80)] = draw.integers(0, 49_000, 80)
+    coded = range_coder.encode(ids)
+    assert range_coder.decode(coded).tolist() == ids.tolist()
+    assert len(coded) < len(ids) / 10
+
+
+def test_encoder_starts_afresh_when_its_table_is_full(ids):
+    library = encoding.library_encoder(encoding.tokenizer_text(word_tokenizer()))
+    small = encoding.ChunkEncoder(library._encode, remembered=3)
+    for (_, text), expected in zip(TEXTS, ids):
+        assert small.encode([text])[0].tolist() == expected
+
+
 def test_damaged_block_is_noticed():
     block = bytearray(range_coder.encode(np.arange(5000, dtype=np.uint32) % 700))
     block[len(block) // 2] ^= 1
