@@ -278,6 +278,21 @@ def test_html_text(spark):
     assert found == {1: "\n".join(["Headline", *(p.replace("&amp;", "&") for p in story)]), 2: "", 3: ""}
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<html><head><title>x</title><body><p>Story<p>goes on", ["Story", "goes on"]),
+        ("<head><title>x</title><style>p {}</style>Story", ["Story"]),
+        ("<div><button>Menu</div><p>Story</p>", ["Story"]),
+        ("<select><option>One<p>Story</p><div>goes on</div>", ["Story", "goes on"]),
+        ("<p>Story <button><div>Share</div></button>goes <svg><title>x</title></svg>on</p>", ["Story goes on"]),
+        ("<p>Story<noscript><p>Switch scripts on</noscript></p><ul><li><button>Menu</button>One<li>Two</ul>", ["Story", "One", "Two"]),
+    ],
+)
+def test_unclosed_elements_hide_no_text_after_them(page, texts):
+    assert [t for t in html_text.PageTree(page).text if t] == texts
+
+
 def test_stages_keep_the_columns(spark, documents):
     import corpus_pipeline
 

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 SAMPLE = 250  # pages that training takes at most, in expectation
 
-# Elements without text for readers.
-SILENT = {"script", "style", "head", "title", "noscript", "template", "svg", "iframe", "object", "math"}
+# Elements without text for readers. The head isn't one: only these stand in it, and text that
+# follows them belongs to the body, whether or not the head was closed.
+SILENT = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "math"}
 SILENT |= {"textarea", "select", "button", "canvas", "audio", "video"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ITEMS = {"ul", "ol", "li", "dl", "dt", "dd"}
@@ -51,7 +52,10 @@ _OTHER_WORDS = re.compile(
 
 
 class PageTree(HTMLParser):
-    """The block elements and text runs of a page in page order, as parallel lists."""
+    """The block elements and text runs of a page in page order, as parallel lists.
+
+    A silent element leaves nothing behind once its end tag is met. One that is never closed, or
+    only by the end of an element around it, hides no more than its text before the next block."""
 
     def __init__(self, page: str | None):
         super().__init__(convert_charrefs=True)
@@ -59,8 +63,10 @@ class PageTree(HTMLParser):
         self.text, self.links = [""], [0]
         self._open = [0]
         self._run: list[str] = []
-        self._linked = self._silent = 0
-        self._in_link = False
+        self._linked = 0
+        self._in_link = self._muted = False
+        # Open silent elements: tag, open blocks and nodes before it, and the state to go back to.
+        self._silent: list[tuple[str, int, int, tuple]] = []
         self.feed(page or "")
         self.close()
         self._end_run()
@@ -81,19 +87,22 @@ class PageTree(HTMLParser):
             text = " ".join("".join(self._run).split())
             if text:
                 self._add("#text", "", -1, text, min(self._linked, len(text)))
-            self._run, self._linked = [], 0
+        self._run, self._linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SILENT:
-            self._silent += 1
+            before = (self._run, self._linked, self._in_link, self._muted)
+            self._silent.append((tag, len(self._open), len(self.tag), before))
+            self._muted = True
         elif tag == "br":
             self._run.append(" ")
         elif tag == "a":
             self._in_link = True
         elif tag in BLOCKS:
             self._end_run()
-            self._in_link = False
-            if self.tag[self._open[-1]] == "p" or ENDED.get(tag) == self.tag[self._open[-1]]:
+            self._in_link = self._muted = False
+            inside = self._silent and self._silent[-1][1] == len(self._open)
+            if not inside and (self.tag[self._open[-1]] == "p" or ENDED.get(tag) == self.tag[self._open[-1]]):
                 self._open.pop()
             if tag not in VOID:
                 known = dict(attrs)
@@ -106,18 +115,28 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in SILENT:
-            self._silent = max(0, self._silent - 1)
+            for i in range(len(self._silent) - 1, -1, -1):
+                if self._silent[i][0] == tag:
+                    _, blocks, nodes, before = self._silent[i]
+                    del self._silent[i:], self._open[blocks:]
+                    for column in (self.parent, self.depth, self.tag, self.words, self.part, self.text, self.links):
+                        del column[nodes:]
+                    self._run, self._linked, self._in_link, self._muted = before
+                    break
         elif tag == "a":
             self._in_link = False
         elif tag in BLOCKS:
             self._end_run()
+            self._muted = False
             for i in range(len(self._open) - 1, 0, -1):
                 if self.tag[self._open[i]] == tag:
                     del self._open[i:]
+                    while self._silent and self._silent[-1][1] > i:
+                        self._silent.pop()
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self._silent:
+        if not self._muted:
             self._run.append(data)
             if self._in_link:
                 self._linked += len(data)
