@@ -293,6 +293,21 @@ def test_unclosed_elements_hide_no_text_after_them(page, texts):
     assert [t for t in html_text.PageTree(page).text if t] == texts
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div data-part='trigger'><p>Story</p></div>",
+        "<![foo[ bar ]]><p>Story</p>",
+        "<![ ><p>Story</p>",
+        "<![if !IE]><p>Story</p><![endif]>",
+    ],
+)
+def test_foreign_markup_does_not_stop_a_page(page):
+    # Malformed sections and attribute values made up for the test.
+    tree = html_text.PageTree(page)
+    assert "Story" in tree.text and set(tree.part) == {-1}
+
+
 def test_stages_keep_the_columns(spark, documents):
     import corpus_pipeline
 

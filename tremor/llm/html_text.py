@@ -55,10 +55,12 @@ class PageTree(HTMLParser):
     """The block elements and text runs of a page in page order, as parallel lists.
 
     A silent element leaves nothing behind once its end tag is met. One that is never closed, or
-    only by the end of an element around it, hides no more than its text before the next block."""
+    only by the end of an element around it, hides no more than its text before the next block.
+    Only with ``marked``, for training pages, is ``data-part`` read as the part a block is of."""
 
-    def __init__(self, page: str | None):
+    def __init__(self, page: str | None, marked: bool = False):
         super().__init__(convert_charrefs=True)
+        self._marked = marked
         self.parent, self.depth, self.tag, self.words, self.part = [-1], [0], [""], [""], [-1]
         self.text, self.links = [""], [0]
         self._open = [0]
@@ -107,7 +109,8 @@ class PageTree(HTMLParser):
             if tag not in VOID:
                 known = dict(attrs)
                 words = " ".join(known.get(k) or "" for k in ("class", "id", "role")).lower()
-                self._open.append(self._add(tag, words, int(known.get("data-part") or -1)))
+                part = int(known.get("data-part") or -1) if self._marked else -1
+                self._open.append(self._add(tag, words, part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SILENT:
@@ -141,6 +144,10 @@ class PageTree(HTMLParser):
             if self._in_link:
                 self._linked += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![`` and what follows up to the next ``>``, as browsers do."""
+        return self.parse_bogus_comment(i, report)
+
 
 class Nodes:
     """The nodes of several pages as arrays, with their features."""
@@ -342,7 +349,7 @@ def training_pages(pages: Sequence[str], layouts: int = 3, seed: int = 11) -> li
 
 def train(pages: Sequence[str]) -> Trees:
     """Fit the trees to pages laid out anew from the texts of ``pages``."""
-    trees = [PageTree(p) for p in training_pages(pages) or ['<p data-part="1">text</p><nav data-part="0">menu</nav>']]
+    trees = [PageTree(p, marked=True) for p in training_pages(pages) or ['<p data-part="1">text</p><nav data-part="0">menu</nav>']]
     nodes = Nodes(trees)
     return Trees.fit(nodes.features, nodes.holds_main().astype(np.float64))
 
