@@ -31,10 +31,14 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def in_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without letters or in no known language; name the language where it is
-    missing."""
+    missing. If no document names one, all with letters stay as they are."""
     sample = language_id.sample_labelled(docs, F.lit(True))
-    found = language_id.identify(docs, language_id.train(sample["text"], sample["lang"]))
-    sure = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= SURE_OF_LANGUAGE))
+    network = language_id.train(sample["text"], sample["lang"])
+    found = language_id.identify(docs, network)
+    sure = found.where(F.col("lang_score") >= SURE_OF_LANGUAGE)
+    if network.languages == [language_id.UNKNOWN]:
+        return sure.select(*docs.columns)
+    sure = sure.where(F.col("lang_pred") != language_id.UNKNOWN)
     return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

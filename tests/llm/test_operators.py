@@ -316,3 +316,15 @@ def test_stages_keep_the_columns(spark, documents):
         docs = stage(spark, docs, "")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert docs.where("doc_id in (5, 6)").count() >= 1
+
+
+@pytest.mark.parametrize("labels", [[], [(99, 1)], [(1, 1)]])
+def test_documents_stay_without_usable_labels(spark, documents, tmp_path, labels):
+    import corpus_pipeline
+
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = documents.selectExpr("doc_id", "text", "cast(null as string) as lang", "'s' as source", "1L as n_chars")
+    kept = corpus_pipeline.without_toxic(spark, docs, str(tmp_path))
+    assert kept.count() == len(TEXTS)
+    named = corpus_pipeline.in_known_language(spark, kept, str(tmp_path)).collect()
+    assert nulls_last((r.doc_id, r.text, r.lang) for r in named) == nulls_last((i, t, None) for i, t in TEXTS if t)

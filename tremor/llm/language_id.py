@@ -132,12 +132,13 @@ class Network:
 
 
 def train(texts: Sequence[str], languages: Sequence[str], passes: int = 4, words: int = WORDS) -> Network:
-    """Train on the words of labelled texts, equally many draws for each language."""
-    names = sorted(set(languages))
+    """Train on the words of labelled texts, equally many draws for each language. If no text
+    has both words and a language, the network only knows ``UNKNOWN``."""
+    by_language = {n: [w for t, x in zip(texts, languages) if x == n for w in pieces(t)] for n in sorted(set(languages))}
+    by_language = {n: w for n, w in by_language.items() if w}
+    names = list(by_language)
     network = Network.new(names or [UNKNOWN])
     rng = np.random.default_rng(5)
-    by_language = {n: [w for t, x in zip(texts, languages) if x == n for w in pieces(t)] for n in names}
-    by_language = {n: w for n, w in by_language.items() if w}
     if len(by_language) < 2:
         return network
     each = words // len(by_language)

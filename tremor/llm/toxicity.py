@@ -84,11 +84,12 @@ def fit(
     steps: int = 300,
 ) -> Classifier:
     """Fit to labelled texts. ``fairness`` weighs the penalty for changes under swapped terms,
-    ``sparsity`` the one that keeps all but telling buckets at zero."""
+    ``sparsity`` the one that keeps all but telling buckets at zero. Without texts of both labels
+    nothing tells them apart, and every text has the lowest score."""
     y = np.asarray(toxic, np.float64)
     n = len(y)
     if not n or y.all() or not y.any():
-        return Classifier(np.zeros(BUCKETS, np.float32), 0.0 if not n else (20.0 if y.all() else -20.0))
+        return Classifier(np.zeros(BUCKETS, np.float32), -20.0)
     parts = [(a, *_features(texts[a:b])) for a, b in slices(texts)]
     row, bucket = np.concatenate([a + r for a, r, _ in parts]), np.concatenate([b for _, _, b in parts])
 
