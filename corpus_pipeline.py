@@ -50,13 +50,29 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document of smallest doc_id of each group of near copies, and one row of it.
-    Documents without a doc_id can't be told apart from others and stay."""
-    groups = shingle_join.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id").dropDuplicates(["doc_id"])
+    Different texts that share a doc_id are documents of their own; all but one of them give way
+    to near copies under other ids. Documents without a doc_id can't be told apart from others
+    and stay."""
+    own = _numbered(docs.where("doc_id is not null"))
+    groups = shingle_join.near_duplicates(own.select(F.col("number").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number")).distinct()
+    kept = own.join(first, "number").dropDuplicates(["number"])
     return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``number`` for each text: its doc_id, or for all but one of the texts that
+    share a doc_id, a hash above the usual ids."""
+    text = F.xxhash64("text")
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias("first_text"), F.max(text).alias("last_text"))
+    shared = texts.where("first_text <> last_text").select("doc_id", "first_text")
+    if shared.isEmpty():
+        return docs.withColumn("number", F.col("doc_id"))
+    high = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
+    number = F.when(text != F.col("first_text"), high).otherwise(F.col("doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn("number", number)
+
+
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the tokens of the remaining documents into training windows."""
     return packing.pack(docs, word_tokenizer(), SEPARATOR_ID)

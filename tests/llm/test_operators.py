@@ -328,3 +328,13 @@ def test_documents_stay_without_usable_labels(spark, documents, tmp_path, labels
     assert kept.count() == len(TEXTS)
     named = corpus_pipeline.in_known_language(spark, kept, str(tmp_path)).collect()
     assert nulls_last((r.doc_id, r.text, r.lang) for r in named) == nulls_last((i, t, None) for i, t in TEXTS if t)
+
+
+def test_texts_that_share_an_id_all_stay(spark):
+    import corpus_pipeline
+
+    alone, copied, other = (" ".join(f"{name}{i}" for i in range(30)) for name in ("rock", "wave", "sand"))
+    rows = [(3, copied), (5, alone), (5, copied), (5, other), (5, other), (7, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert nulls_last(map(tuple, kept)) == nulls_last([(3, copied), (5, alone), (5, other), (7, None), (7, "")])
