@@ -205,6 +205,16 @@ def test_graph_search_finds_the_nearest(spark, vectors):
     assert len(found) == total and hits >= 0.95 * total
 
 
+def test_graph_search_ranks_by_exact_cosines(spark):
+    # All around the query, at distances that single precision can't tell apart.
+    around = np.random.default_rng(4).normal(size=(40, 15))
+    around /= 2 * np.linalg.norm(around, axis=1, keepdims=True)
+    rows = [(0, [1.0] + [0.0] * 15)] + [(i, [1.0, *(x * (1 - i * 1e-9))]) for i, x in enumerate(around, 1)]
+    frame = spark.createDataFrame([(i, [float(c) for c in x]) for i, x in rows], "vec_id long, embedding array<double>")
+    found = graph_search.nearest(frame, frame.where("vec_id = 0")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [40, 39, 38, 37, 36]
+
+
 def held_out(number, parts):
     return zlib.crc32(str(number).encode()) % parts == 1
 

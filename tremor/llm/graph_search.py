@@ -185,7 +185,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             for start in range(0, len(wanted), 512):
                 found, _ = graph.search(_unit(wanted[start : start + 512]).astype(np.float32))
                 for query, vector, near in zip(asked["vec_id"].iloc[start:], wanted[start:], found):
-                    near = near[near >= 0][: 2 * k + 2]
+                    near = near[near >= 0]
                     scores = exact_cosine(vector, vectors[near])
                     best = sorted((-s, i) for s, n in zip(scores.tolist(), near) for i in ids[n] if i != query)
                     out += [(query, i, -s) for s, i in best[:k]]
