@@ -5,7 +5,7 @@ seen so far, each with the document that owns it, as sorted runs: a batch keeps
 lines that an anti-join against the runs leaves over, and writes them as a run of its own.
 When ``fan_in`` runs stand on one level they are merged into one run of the next, so there
 are never more than a few to look into, and each hash is rewritten a logarithmic number of
-times. The runs outlive a call: a later crawl can be checked against them.
+times. The runs serve one call; each call starts with none.
 
 Everything is built-in functions over DataFrames. A line that very many documents share is
 reduced to one row before it is shuffled, and lines are matched to documents by hash and
