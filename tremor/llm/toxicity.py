@@ -146,8 +146,10 @@ def sample_labelled(documents: DataFrame, labels: DataFrame, learn: Column, size
     for label, count in counts.items():
         share = F.when(F.col("toxic") == label, min(1.0, size / count)).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).distinct()
-    rows = documents.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
-    return rows.select("text", "toxic").orderBy(F.xxhash64("text"), "toxic").toPandas()
+    # The chosen ids are as bounded as the sample, so they go to the texts and not the texts to them.
+    rows = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+    sample = rows.select("text", "toxic", F.xxhash64("text").alias("place")).toPandas()
+    return sample.sort_values(["place", "toxic"], ignore_index=True)[["text", "toxic"]]
 
 
 def score(documents: DataFrame, classifier: Classifier) -> DataFrame:
