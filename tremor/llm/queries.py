@@ -12,6 +12,7 @@ from tremor.llm import (
     graph_search,
     html_text,
     language_id,
+    lexical_search,
     line_dedup,
     packing,
     shingle_join,
@@ -88,6 +89,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return graph_search.nearest(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, with their scores."""
+    documents = read_table(spark, root, "documents")
+    index = os.path.join(work_folder(spark), "signatures")
+    lexical_search.write_index(documents, index)
+    return lexical_search.search(documents, index, read_table(spark, root, "benchmark"), k=50)
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a classifier that has seen four fifths of the labels."""
     documents = read_table(spark, root, "documents")
