@@ -77,12 +77,14 @@ def _hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def _places(entries: np.ndarray, width: int) -> np.ndarray:
     """The bits that entries set in a row of ``width`` bits: one line for each of the hashes."""
-    step = mix(entries) | _U(1)
-    return np.stack([((entries + step * _U(i)) >> _U(32)) * _U(width) >> _U(32) for i in range(HASHES)]).astype(np.int64)
+    step = (entries << _U(32)) | (entries >> _U(32)) | _U(1)
+    turns = entries + step * np.arange(HASHES, dtype=_U)[:, None]
+    return ((turns >> _U(32)) * _U(width) >> _U(32)).astype(np.int64)
 
 
 def _at_level(terms: np.ndarray, level: int) -> np.ndarray:
-    return mix(terms + _U(level) * _U(0x9E3779B97F4A7C15))
+    """The entries of terms at a level, before they are mixed."""
+    return terms + _U(level << 56)
 
 
 def _shard(rows: list[tuple[int, int, np.ndarray]]) -> pd.DataFrame:
@@ -127,7 +129,8 @@ def write_index(documents: DataFrame, path: str) -> None:
                     words += end - start
                     if i is None:
                         continue
-                    entries = np.concatenate([_at_level(terms[often >= level], level) for level in LEVELS])
+                    levels = [lev for lev in LEVELS if lev <= often.max()]
+                    entries = mix(np.concatenate([_at_level(terms[often >= lev], lev) for lev in levels]))
                     size = len(entries).bit_length()
                     waiting.setdefault(size, []).append((i, end - start, entries))
                     held[size] = held.get(size, 0) + len(entries)
@@ -175,7 +178,7 @@ class _Bounds:
         flat = [(q, t, w) for q, terms in enumerate(queries.terms) for t, w in terms.items()]
         distinct = {t: i for i, t in enumerate(sorted({t for _, t, _ in flat}))}
         hashes, _ = _hashes([" ".join(distinct)])
-        self._entries = [_at_level(hashes, level) for level in LEVELS]
+        self._entries = [mix(_at_level(hashes, level)) for level in LEVELS]
         self._query = np.array([q for q, _, _ in flat], np.int64)
         self._term = np.array([distinct[t] for _, t, _ in flat], np.int64)
         self._weight = np.array([w for _, _, w in flat], np.float32)

@@ -15,6 +15,7 @@ from tremor.llm import (
     lexical_search,
     line_dedup,
     packing,
+    personal_data,
     shingle_join,
     speculative_bpe,
     token_archive,
@@ -97,6 +98,22 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     return lexical_search.search(documents, index, read_table(spark, root, "benchmark"), k=50)
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where all documents hold personal data: plainly written ones counted by kind, and all spans."""
+    documents = read_table(spark, root, "documents")
+    finder = personal_data.train(personal_data.sample_texts(documents))
+    found = personal_data.find(documents.select("doc_id", "text"), finder)
+    plain = F.filter("personal_data", lambda s: s["plain"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(number, personal_data.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed("personal_data").alias("spans"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a classifier that has seen four fifths of the labels."""
     documents = read_table(spark, root, "documents")
