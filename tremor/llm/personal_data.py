@@ -190,14 +190,16 @@ class Finder:
         for i, text in enumerate(texts):
             known = {(a, b) for a, _, b in plain[i]}
             asked += [(i, s) for s in proposals(text) if (s[0], s[2]) not in known]
-        rows = np.array([features(texts[i], s) for i, s in asked], np.float32).reshape(len(asked), -1)
+        found = [[(*s, True) for s in spans] for spans in plain]
+        if not asked:
+            return found
+        rows = np.array([features(texts[i], s) for i, s in asked], np.float32)
         kinds = np.array([s[1] for _, s in asked], np.int64)
         surplus = np.full(len(asked), -1.0)
         for kind, (trees, threshold) in enumerate(zip(self.trees, self.thresholds)):
             which = np.flatnonzero(kinds == kind)
             if len(which):
                 surplus[which] = trees.chance(rows[which]) - threshold
-        found = [[(*s, True) for s in spans] for spans in plain]
         taken: dict[int, set[int]] = {}
         for at in np.argsort(-surplus, kind="stable"):
             if surplus[at] < 0:
