@@ -49,9 +49,6 @@ HELD = 4_000_000
 # Queries that are searched for in one pass over the index.
 BLOCK = 500
 
-# Up to so many pairs of a query and a document are sent to the texts; more are joined with a shuffle.
-SENT = 1_000_000
-
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 _SPACED = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
@@ -211,10 +208,11 @@ class _Bounds:
         return total
 
 
-def _exact(documents: DataFrame, candidates: DataFrame, queries: Queries) -> DataFrame:
-    """Score the pairs of a query and a document in ``candidates``, a stored table, on the whole texts."""
+def _exact(documents: DataFrame, candidates: DataFrame, queries: Queries, few: bool = False) -> DataFrame:
+    """Score the pairs of a query and a document in ``candidates`` on the whole texts. Only a number
+    of them that the block of queries bounds (``few``) is sent to the texts."""
     wanted = candidates.groupBy("doc_id").agg(F.collect_list("query").alias("queries"))
-    if candidates.count() <= SENT:
+    if few:
         wanted = F.broadcast(wanted)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -299,10 +297,9 @@ def search(documents: DataFrame, index_path: str, items: DataFrame, k: int = 50)
         queries = _weighted(index, block, n_documents, n_words)
         likely = stored(_best(_candidates(index, queries, k, None), k), f"likely-{number}")
         least = np.zeros(len(block))
-        for row in _best(_exact(documents, likely, queries), k).where(F.col("rank") == k).collect():
+        for row in _best(_exact(documents, likely, queries, few=True), k).where(F.col("rank") == k).collect():
             least[row["query"]] = row["score"]
-        possible = stored(_candidates(index, queries, k, least), f"possible-{number}")
-        found = _best(_exact(documents, possible, queries), k)
+        found = _best(_exact(documents, _candidates(index, queries, k, least), queries), k)
         names = spark.createDataFrame(list(enumerate(queries.names)), f"query int, {name}")
         found = found.join(F.broadcast(names), "query").select("item_id", "rank", "doc_id", "score")
         found.write.mode("append").parquet(results)
