@@ -4,7 +4,7 @@
 import pytest
 
 from compare import data_dir, duck, rows_of_duck, rows_of_spark, same_rows
-from tremor.plans import analyst, feed, intake, jobs, merge, model, profile, streams
+from tremor.plans import analyst, backfill_log, feed, intake, jobs, merge, model, profile, reconcile, streams
 
 READS = [
     (analyst.daily_totals_weighted_depth, analyst.DAILY_TOTALS_WEIGHTED_DEPTH_SQL),
@@ -46,6 +46,9 @@ READS = [
     (merge.moved_event_report, merge.MOVED_EVENT_REPORT_SQL),
     (merge.upsert_rejected_revisions, merge.UPSERT_REJECTED_REVISIONS_SQL),
     (merge.revision_replay_latest, merge.REVISION_REPLAY_LATEST_SQL),
+    (reconcile.store_feed_reconciliation, reconcile.STORE_FEED_RECONCILIATION_SQL),
+    (reconcile.refetch_windows, reconcile.REFETCH_WINDOWS_SQL),
+    (backfill_log.backfill_run_log, backfill_log.BACKFILL_RUN_LOG_SQL),
 ]
 
 # Jobs that write tables take longer (one file per day partition), so they run on one set.

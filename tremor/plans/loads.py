@@ -262,16 +262,21 @@ def model_interval(spark: SparkSession, root: str, layers: lay.Layers, run_id: i
     rebuild_model_window(spark, layers, run["start_date"], run["end_date"])
 
 
-def run_revisions(features: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per (run, id): the newest loadable revision the run received inside its own scope."""
+def run_rows(features: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every loadable row that a runnable run received inside its own scope, with its ``run_id``."""
     flat = feat.with_event_date(feat.flatten(features, keep=("batch_id",)))
     r = valid_runs(runs).select(
         "run_id", "start_date", "end_date", "min_magnitude",
         "min_latitude", "max_latitude", "min_longitude", "max_longitude",
     )
     scoped = flat.join(r, flat["batch_id"] == r["run_id"]).where(run_scope_predicate())
+    return scoped.select("run_id", *STORED_RAW_COLUMNS)
+
+
+def run_revisions(features: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per (run, id): the newest loadable revision the run received inside its own scope."""
     # Dealt anew by run and event, so that a run with very many rows is spread over tasks.
-    rows = scoped.select("run_id", *STORED_RAW_COLUMNS).repartition("run_id", "id")
+    rows = run_rows(features, runs).repartition("run_id", "id")
     packed = F.struct(F.col("updated").alias("_v"), *[F.col(c) for c in STORED_RAW_COLUMNS if c != "id"])
     latest = rows.groupBy("run_id", "id").agg(F.max(packed).alias("_r"))
     return latest.select("run_id", "id", *[F.col(f"_r.{c}").alias(c) for c in STORED_RAW_COLUMNS if c != "id"])
