@@ -67,6 +67,7 @@ WRITES = [
     (jobs.backfill_model_windows, jobs.BACKFILL_MODEL_WINDOWS_SQL),
     (jobs.load_chosen_scope, jobs.LOAD_CHOSEN_SCOPE_SQL),
     (jobs.merge_refresh_touched_days, jobs.MERGE_REFRESH_TOUCHED_DAYS_SQL),
+    (jobs.repair_duplicate_events, jobs.REPAIR_DUPLICATE_EVENTS_SQL),
 ]
 
 
@@ -87,6 +88,14 @@ def test_job_matches_sql(spark, fn, sql):
     _check(spark, fn, sql, "odd")
 
 
+def test_layer_dictionary(spark):
+    root = data_dir("odd")
+    found = jobs.layer_dictionary(spark, root)
+    assert found.where("description is null or description = ''").count() == 0
+    counted = rows_of_spark(found.drop("description"))
+    assert same_rows(counted, rows_of_duck(duck(root), jobs.LAYER_DICTIONARY_SQL)) == (True, "")
+
+
 def test_batch_latest_per_key(spark):
     _check(spark, intake.batch_latest_per_key, merge.BATCH_LATEST_PER_KEY_SQL, "odd")
 

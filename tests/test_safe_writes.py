@@ -151,3 +151,78 @@ def test_a_chosen_scope_changes_only_its_window(spark):
     old = tables.mag_rollup(spark, root).select(*MODEL_COLUMNS)
     assert found.where(~inside).exceptAll(old.where(~inside)).count() == 0
     assert found.where(~inside).count() == old.where(~inside).count() and found.where(inside).count() > 0
+
+
+@pytest.fixture
+def taken_over(spark, tmp_path):
+    """Layers over a stored table with one event on each of three days, which they don't copy."""
+    days = feat.with_event_date(
+        events(spark, "a", "b", "c").withColumn(
+            "event_time", F.col("event_time") + F.make_dt_interval(F.ascii("id") - F.ascii(F.lit("a")))
+        )
+    )
+    days.write.parquet(str(tmp_path / "given"))
+    found = lay.Layers.scratch(spark, raw_from=str(tmp_path / "given"))
+    lay.ensure(spark, found)
+    return found
+
+
+def all_rows(spark, layers):
+    return sorted((r.id, r.mag) for r in lay.rows(spark, layers, layers.raw).collect())
+
+
+def test_a_merge_writes_only_the_days_of_its_batch(spark, taken_over):
+    newer = events(spark, "a", mag=5.0).withColumn("updated", F.col("updated") + F.expr("INTERVAL 1 HOUR"))
+    report = loads.merge_into_raw(spark, taken_over, feat.with_event_date(newer))
+    assert report.touched_days == [DAY.date()]
+    assert spark.sql(f"SHOW PARTITIONS {taken_over.raw}").count() == 1
+    assert all_rows(spark, taken_over) == [("a", 5.0), ("b", 4.0), ("c", 4.0)]
+
+
+def test_a_reset_lets_go_of_a_table_taken_over(spark, taken_over):
+    lay.reset(spark, taken_over)
+    assert all_rows(spark, taken_over) == []
+
+
+@pytest.mark.parametrize("stop", range(5))
+def test_a_stopped_widening_loses_no_row(spark, layers, monkeypatch, stop):
+    loads.merge_into_raw(spark, layers, feat.with_event_date(events(spark, "a", "b")))
+    lay.add_columns(spark, layers.raw, [("felt", "bigint")])
+    real, calls = type(spark).sql, []
+
+    def sql(session, text, *args, **kwargs):
+        if text.startswith(("CREATE TABLE", "ALTER TABLE", "DROP TABLE")):
+            calls.append(text)
+            if len(calls) > stop:
+                raise InterruptedError(text)
+        return real(session, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", sql)
+    if stop < 4:
+        with pytest.raises(InterruptedError):
+            lay.widen_column(spark, layers, layers.raw, "felt", "double")
+    else:
+        lay.widen_column(spark, layers, layers.raw, "felt", "double")
+    monkeypatch.undo()
+    lay.ensure(spark, layers)
+    assert stored(spark, layers) == ["a", "b"]
+    lay.widen_column(spark, layers, layers.raw, "felt", "double")
+    assert stored(spark, layers) == ["a", "b"] and dict(spark.table(layers.raw).dtypes)["felt"] == "double"
+
+
+def test_narrowing_is_refused(spark, layers):
+    with pytest.raises(ValueError, match="doesn't widen"):
+        lay.widen_column(spark, layers, layers.raw, "mag", "bigint")
+
+
+def test_repair_rewrites_only_days_that_lose_a_row(spark, layers):
+    later = F.col("event_time") + F.expr("INTERVAL 1 DAY")
+    single, double = events(spark, "one"), events(spark, "two")
+    moved = double.withColumn("event_time", later).withColumn("updated", later)
+    rows = feat.with_event_date(single.withColumn("event_time", later).union(double).union(double).union(moved))
+    loads.bootstrap(spark, layers, raw=rows)
+    files = set(spark.table(layers.raw).where("event_date = '2022-03-06'").inputFiles())
+    assert loads.repair_duplicates(spark, layers) == [DAY.date()]
+    assert stored(spark, layers) == ["one", "two"]
+    assert set(spark.table(layers.raw).where("event_date = '2022-03-06'").inputFiles()) == files
+    assert loads.repair_duplicates(spark, layers) == []

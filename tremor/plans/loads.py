@@ -52,6 +52,8 @@ class LoadReport:
     touched_days: list = dataclasses.field(default_factory=list)
     written: bool = False
     txn: str | None = None
+    raw_total: int | None = None
+    model_total: int | None = None
 
 
 def stage_batch(spark: SparkSession, layers: lay.Layers, batch: DataFrame) -> int:
@@ -90,7 +92,7 @@ def merge_into_raw(
     lay.resume(spark, layers)
     if reduce_first:
         rows = revisions.latest_per_key(rows.select(*columns))
-    store = spark.table(layers.raw)
+    store = lay.rows(spark, layers, layers.raw)
     narrow = store.select(
         *[
             F.col(c) if c in DECISION_COLUMNS else F.lit(None).cast(store.schema[c].dataType).alias(c)
@@ -135,7 +137,7 @@ def rebuild_model_days(
         return
     lay.resume(spark, layers)
     if raw is None:
-        raw = spark.table(layers.raw)
+        raw = lay.rows(spark, layers, layers.raw)
     # Prune partitions with a one-day margin so that a row filed under a neighbouring day
     # still reaches the rollup, which keys on the UTC day of event_time itself.
     margin = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
@@ -156,7 +158,7 @@ def load_table(spark: SparkSession, layers: lay.Layers, table: str, rows: DataFr
     lay.resume(spark, layers)
     with lay.kept(spark, layers, rows) as stored:
         days = sorted(r[0] for r in stored.select("event_date").distinct().collect())
-        lay.replace_days(spark, table, stored, days)
+        lay.replace_days(spark, table, stored, days, layers)
 
 
 def bootstrap(
@@ -174,6 +176,28 @@ def bootstrap(
         lay.append_rows(spark, layers.model, model)
 
 
+def repair_duplicates(spark: SparkSession, layers: lay.Layers) -> list[dt.date]:
+    """Leave one row of each event that is stored more than once: the newest revision, with ties
+    settled by the other columns. Only days that lose a row are rewritten, in the raw layer and then
+    in the model; they are returned. A second repair changes nothing."""
+    lay.resume(spark, layers)
+    store = lay.rows(spark, layers, layers.raw)
+    columns = store.columns
+    repeated = store.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    with lay.kept(spark, layers, store.join(repeated, "id").select(*columns)) as copies:
+        best = revisions.latest_per_key(copies.select("id", *[c for c in columns if c != "id"]))
+        spread = copies.groupBy("id", "event_date").agg(F.count("*").alias("n"))
+        staying = best.select("id", F.col("event_date").alias("day"))
+        losing = spread.join(staying, "id").where((F.col("n") > 1) | (F.col("event_date") != F.col("day")))
+        days = sorted(r[0] for r in losing.select("event_date").distinct().collect())
+        if days:
+            affected = F.col("event_date").isin(days)
+            single = store.where(affected).join(copies.select("id").distinct(), "id", "left_anti")
+            lay.commit_days(spark, layers, layers.raw, single.select(*columns).unionByName(best.where(affected)), days)
+    rebuild_model_days(spark, layers, days)
+    return days
+
+
 def _run_row(spark: SparkSession, root: str, run_id: int):
     rows = tables.run_scopes(spark, root).where(F.col("run_id") == F.lit(int(run_id))).collect()
     if not rows:
@@ -221,8 +245,15 @@ def load_scope(
     report.inserted, report.updated = merged.inserted, merged.updated
     report.touched_days, report.written = merged.touched_days, True
     rebuild_model_window(spark, layers, scope.start_date, scope.end_date)
+    report.raw_total = lay.rows(spark, layers, layers.raw).count()
+    report.model_total = lay.rows(spark, layers, layers.model).count()
     log.info(
-        "fetched %d, staged %d, affected %d", report.fetched, report.staged, report.inserted + report.updated
+        "fetched %d, staged %d, affected %d, raw rows %d, model rows %d",
+        report.fetched,
+        report.staged,
+        report.inserted + report.updated,
+        report.raw_total,
+        report.model_total,
     )
     return report
 

@@ -6,7 +6,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremor.plans import loads
 from tremor.schemas import STORED_RAW_COLUMNS
 from tremor.sources import layers as lay
 from tremor.sources import tables
@@ -16,11 +15,11 @@ from tremor.streaming import counts, upserts
 def stream_feature_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The raw layer after streaming every received feature into it, starting from the
     stored raw layer; invalid features go to a quarantine folder beside the layers."""
-    layers = lay.Layers.scratch(spark)
-    loads.bootstrap(spark, layers, raw=tables.event_store(spark, root))
+    layers = lay.Layers.scratch(spark, raw_from=tables.table_path(root, "event_store"))
+    lay.ensure(spark, layers)
     checkpoint = os.path.join(layers.location, "_stream", "checkpoint")
     upserts.run(spark, tables.stream_table(spark, root, "quake_features"), layers, checkpoint)
-    return spark.table(layers.raw).select(*STORED_RAW_COLUMNS)
+    return lay.rows(spark, layers, layers.raw).select(*STORED_RAW_COLUMNS)
 
 
 def stream_daily_bucket_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremor.schemas import MODEL_SCHEMA, RAW_SCHEMA
+from tremor.schemas import MODEL_SCHEMA, RAW_SCHEMA, STORED_RAW_SCHEMA
 
 # Raw rows are stored ordered by these columns inside each day.
 RAW_CLUSTERING: tuple[str, ...] = ("mag", "place")
@@ -68,12 +68,18 @@ class Layers:
     keys to a batch on the id, so a bucketed raw table is read without a shuffle and only the
     batch side is exchanged, which matters when large batches (backfills, reloads) meet a
     large raw layer. It multiplies files per day by the bucket count, so it pays off only
-    when days hold far more rows than buckets."""
+    when days hold far more rows than buckets.
+
+    ``raw_from`` and ``model_from`` (optional) name Parquet tables that the layers take over without
+    copying them: a day is read from there until a load rewrites it. ``rows`` reads a layer's table
+    with such days; nothing is ever written to the given tables."""
 
     location: str
     raw_db: str = "raw"
     model_db: str = "model"
     id_buckets: int | None = None
+    raw_from: str | None = None
+    model_from: str | None = None
 
     @property
     def raw_bucketing(self) -> str:
@@ -95,12 +101,17 @@ class Layers:
     def journal_db(self) -> str:
         return f"{self.raw_db}_journal"
 
+    @property
+    def rewritten(self) -> str:
+        """The days of each table that no longer count in the tables taken over."""
+        return f"{self.raw_db}._rewritten_days"
+
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Layers":
+    def scratch(cls, spark: SparkSession, **options) -> "Layers":
         """Layers with unique database names in a fresh work folder."""
         folder = work_folder(spark)
         tag = os.path.basename(folder).replace("-", "_")
-        return cls(folder, f"raw_{tag}", f"model_{tag}")
+        return cls(folder, f"raw_{tag}", f"model_{tag}", **options)
 
 
 COLUMN_COMMENTS = {
@@ -131,7 +142,8 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def ensure(spark: SparkSession, layers: Layers) -> None:
-    """Create both databases and their tables if missing (the layer setup)."""
+    """Create both databases and their tables if missing (the layer setup). A table that an
+    interrupted widening left under another name is put back first."""
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {layers.raw_db} COMMENT 'raw layer: latest revision per event' "
         f"LOCATION '{os.path.join(layers.location, layers.raw_db)}'"
@@ -144,6 +156,10 @@ def ensure(spark: SparkSession, layers: Layers) -> None:
         f"CREATE DATABASE IF NOT EXISTS {layers.journal_db} COMMENT 'unfinished writes' "
         f"LOCATION '{os.path.join(layers.location, layers.journal_db)}'"
     )
+    for table in (layers.raw, layers.model):
+        _put_back(spark, table)
+    if layers.raw_from or layers.model_from:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {layers.rewritten} (target string, event_date date) USING parquet")
     raw = f"{_ddl(RAW_SCHEMA)}, {_column('event_date', 'date')}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {layers.raw} ({raw}) USING parquet PARTITIONED BY (event_date)"
@@ -167,12 +183,44 @@ def reset(spark: SparkSession, layers: Layers) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {layers.raw_db} CASCADE")
     spark.sql(f"DROP DATABASE IF EXISTS {layers.model_db} CASCADE")
     ensure(spark, layers)
+    for table in (layers.raw, layers.model):
+        _mark_rewritten(spark, layers, table, None)
+
+
+def _taken_over(layers: Layers, table: str) -> tuple[str | None, T.StructType]:
+    return {layers.raw: (layers.raw_from, STORED_RAW_SCHEMA), layers.model: (layers.model_from, MODEL_SCHEMA)}[table]
+
+
+def _mark_rewritten(spark: SparkSession, layers: Layers, table: str, days: Iterable[dt.date] | None) -> None:
+    """From now on, read ``days`` (or with None all days) of a table from the layers alone."""
+    if _taken_over(layers, table)[0]:
+        marked = [(table, None)] if days is None else [(table, d) for d in sorted(set(days))]
+        spark.createDataFrame(marked, "target string, event_date date").coalesce(1).write.insertInto(layers.rewritten)
+
+
+def rows(spark: SparkSession, layers: Layers, table: str) -> DataFrame:
+    """All rows of the raw table or the model: those written by loads, and the days of a table taken
+    over that no load has rewritten. Filters on ``event_date`` reach both."""
+    own = spark.table(table)
+    path, schema = _taken_over(layers, table)
+    if not path:
+        return own
+    # One row per day at most, so this list is as small as a calendar.
+    listed = spark.table(layers.rewritten).where(F.col("target") == table).select("event_date")
+    marked = [r[0] for r in listed.distinct().collect()]
+    if None in marked:
+        return own
+    given = spark.read.schema(schema).parquet(path)
+    if marked:
+        given = given.where(~F.col("event_date").isin(marked))
+    return own.unionByName(given, allowMissingColumns=True)
 
 
 def empty(spark: SparkSession, layers: Layers) -> None:
     """Remove all rows of the raw table and the model, but not those staged for the next merge."""
     for table in (layers.raw, layers.model):
         days = [r[0] for r in spark.table(table).select("event_date").distinct().collect()]
+        _mark_rewritten(spark, layers, table, None)
         drop_days(spark, table, days)
 
 
@@ -191,24 +239,54 @@ def add_columns(spark: SparkSession, table: str, columns: Sequence[tuple[str, st
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
 
 
+# Types that hold every value of a narrower one, as far as stored measurements need.
+WIDER = {
+    "int": {"bigint", "double"},
+    "bigint": {"double"},
+    "float": {"double"},
+    "date": {"timestamp"},
+}
+
+
+def _put_back(spark: SparkSession, table: str) -> None:
+    """Give a table its name back if a widening stopped while it had another one."""
+    if not spark.catalog.tableExists(table):
+        database, name = table.split(".")
+        for left in spark.sql(f"SHOW TABLES IN {database} LIKE '{name}_before_*'").collect():
+            spark.sql(f"ALTER TABLE {database}.{left['tableName']} RENAME TO {table}")
+            return
+
+
 def widen_column(spark: SparkSession, layers: Layers, table: str, column: str, new_type: str) -> None:
     """Widen a column's type (for example ``bigint`` to ``double``). Parquet files keep their
-    physical type, so this casts and rewrites every row into a new table with the wider
-    schema, drops the old table and renames the new one into its place."""
-    current = spark.table(table)
+    physical type, so this casts and rewrites every row into a new table with the wider schema.
+
+    The old table is only dropped when the new one has its name, so a stop at any point leaves one
+    of them whole: ``ensure`` or another call of this function gives it its name back. A column that
+    has the type already stays as it is. A narrower type is refused before anything is written."""
+    _put_back(spark, table)
+    current = rows(spark, layers, table) if table in (layers.raw, layers.model) else spark.table(table)
+    old_type = current.schema[column].dataType.simpleString()
+    if old_type == new_type:
+        return
+    if new_type not in WIDER.get(old_type, ()):
+        raise ValueError(f"{column} is {old_type}, which {new_type} doesn't widen")
     fields = [
-        (f.name, new_type if f.name == column else f.dataType.simpleString())
+        _column(f.name, new_type if f.name == column else f.dataType.simpleString())
         for f in current.schema.fields
         if f.name != "event_date"
     ]
-    spec = ", ".join(f"`{n}` {t}" for n, t in fields) + ", `event_date` date"
-    wider = f"{table}_widened"
-    spark.sql(f"DROP TABLE IF EXISTS {wider}")
+    spec = ", ".join([*fields, _column("event_date", "date")])
+    run = uuid.uuid4().hex[:12]
+    wider, before = f"{table}_widened_{run}", f"{table}_before_{run}"
     bucketing = layers.raw_bucketing if table == layers.raw else ""
     spark.sql(f"CREATE TABLE {wider} ({spec}) USING parquet PARTITIONED BY (event_date){bucketing}")
     append_rows(spark, wider, current.withColumn(column, F.col(column).cast(new_type)))
-    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {table} RENAME TO {before}")
     spark.sql(f"ALTER TABLE {wider} RENAME TO {table}")
+    if table in (layers.raw, layers.model):
+        _mark_rewritten(spark, layers, table, None)
+    spark.sql(f"DROP TABLE {before}")
 
 
 def overwrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
@@ -330,9 +408,14 @@ def journalled_rows(spark: SparkSession, layers: Layers, txn: str) -> DataFrame:
     return spark.table(f"{layers.journal_db}.rows_{txn}")
 
 
-def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date]) -> None:
-    """Replace ``days`` of ``table`` by ``rows`` directly, without a journal entry."""
+def replace_days(
+    spark: SparkSession, table: str, rows: DataFrame, days: Sequence[dt.date], layers: Layers | None = None
+) -> None:
+    """Replace ``days`` of ``table`` by ``rows`` directly, without a journal entry. Layers that took
+    tables over must be given."""
     _replace_days(spark, table, rows, days)
+    if layers:
+        _mark_rewritten(spark, layers, table, days)
 
 
 def apply(spark: SparkSession, layers: Layers, txn: str) -> None:
@@ -340,6 +423,7 @@ def apply(spark: SparkSession, layers: Layers, txn: str) -> None:
     meta = spark.table(f"{layers.journal_db}.days_{txn}").collect()
     days = [r["event_date"] for r in meta if r["event_date"] is not None]
     _replace_days(spark, meta[0]["target"], journalled_rows(spark, layers, txn), days)
+    _mark_rewritten(spark, layers, meta[0]["target"], days)
     spark.sql(f"DROP TABLE {layers.journal_db}.days_{txn}")
     spark.sql(f"DROP TABLE {layers.journal_db}.rows_{txn}")
 
@@ -358,6 +442,30 @@ def resume(spark: SparkSession, layers: Layers) -> list[str]:
     return todo
 
 
+def dictionary(spark: SparkSession, layers: Layers) -> DataFrame:
+    """One row per layer and column, as the catalog describes them: ``layer``, ``column_name``,
+    ``data_type``, ``partitioned``, ``description``, and from one scan of each layer its ``rows`` and
+    those where the column is ``missing``."""
+    found = []
+    for layer, table in (("raw", layers.raw), ("model", layers.model)):
+        columns = spark.catalog.listColumns(table)
+        counts = rows(spark, layers, table).agg(F.count("*").alias("_rows"), *[F.count(c.name).alias(c.name) for c in columns])
+        described = [
+            F.struct(
+                F.lit(layer).alias("layer"),
+                F.lit(c.name).alias("column_name"),
+                F.lit(c.dataType).alias("data_type"),
+                F.lit(c.isPartition).alias("partitioned"),
+                F.lit(c.description).alias("description"),
+                F.col("_rows").alias("rows"),
+                (F.col("_rows") - F.col(c.name)).alias("missing"),
+            )
+            for c in columns
+        ]
+        found.append(counts.select(F.inline(F.array(*described))))
+    return found[0].unionByName(found[1])
+
+
 def day_range(start: dt.date, end: dt.date) -> list[dt.date]:
     """Every calendar day of an inclusive window (empty when start is after end)."""
     n = (end - start).days
