@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tremor.llm.vector_dedup import exact_cosine, valid
 from tremor.sources.layers import work_folder
 
-SHARD = 4096  # vectors of a shard, on average
+# Vectors of a shard on average. Every query searches every shard, so shards are as large as a task
+# can build; only tables too small to keep all cores busy so get smaller ones, down to the second size.
+SHARD, SMALL_SHARD = 65_536, 4096
 QUERY_BLOCK = 4096  # queries that search a shard in one task, on average
 DEGREE = 32
 BEAM = 64
@@ -32,7 +34,8 @@ class Graph:
     """A directed graph over unit vectors."""
 
     def __init__(self, unit: np.ndarray, neighbours: np.ndarray | None = None):
-        self.unit = unit.astype(np.float32)
+        # In double precision, as near copies differ by less than single precision can tell.
+        self.unit = unit
         self.entry = int((self.unit @ self.unit.mean(axis=0)).argmax())
         if neighbours is not None:
             self.neighbours = neighbours
@@ -52,7 +55,7 @@ class Graph:
         m, n = len(queries), len(self.unit)
         everyone = np.arange(m)
         ids = np.full((m, beam), -1, np.int64)
-        near = np.full((m, beam), -np.inf, np.float32)
+        near = np.full((m, beam), -np.inf)
         fresh = np.zeros((m, beam), bool)
         seen = np.zeros((m, n + 1), bool)
         ids[:, 0], near[:, 0], fresh[:, 0] = self.entry, queries @ self.unit[self.entry], True
@@ -183,7 +186,7 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             graph = Graph(_unit(vectors), np.stack(nodes["neighbours"].to_list()).astype(np.int32))
             ids = nodes["vec_ids"].to_list()
             for start in range(0, len(wanted), 512):
-                found, _ = graph.search(_unit(wanted[start : start + 512]).astype(np.float32))
+                found, _ = graph.search(_unit(wanted[start : start + 512]))
                 for query, vector, near in zip(asked["vec_id"].iloc[start:], wanted[start:], found):
                     near = near[near >= 0]
                     scores = exact_cosine(vector, vectors[near])
@@ -193,7 +196,9 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     rows = sound(embeddings, "vectors")
     asked = sound(queries, "queries")
-    shards, blocks = -(-rows.count() // SHARD) or 1, -(-asked.count() // QUERY_BLOCK) or 1
+    n, cores = rows.count(), spark.sparkContext.defaultParallelism
+    shards = max(-(-n // SHARD), min(cores, -(-n // SMALL_SHARD)), 1)
+    blocks = -(-asked.count() // QUERY_BLOCK) or 1
     dealt = rows.select(
         F.length("vector").alias("size"), F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)).alias("shard"), "*"
     )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.encoding import chunks_of, slices
+from tremor.llm.names import unused
 
 UNKNOWN = "und"
 WINDOW = 20  # bytes read at one time; longer words are read in pieces
@@ -224,6 +225,7 @@ def identify(documents: DataFrame, network: Network) -> DataFrame:
             score = np.where(letters, np.clip(chance.max(axis=1, initial=0), 0, 1), 0.0)
             yield pd.DataFrame({"lang_pred": names[best], "lang_score": score})
 
-    rows = documents.withColumn("_language", language("text"))
-    rows = rows.withColumn("lang_pred", F.col("_language.lang_pred"))
-    return rows.withColumn("lang_score", F.col("_language.lang_score")).drop("_language")
+    found = unused(documents, "_language")
+    rows = documents.withColumn(found, language("text"))
+    rows = rows.withColumn("lang_pred", F.col(f"{found}.lang_pred"))
+    return rows.withColumn("lang_score", F.col(f"{found}.lang_score")).drop(found)

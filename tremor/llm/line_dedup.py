@@ -21,6 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremor.llm.names import unused
 from tremor.sources.layers import work_folder
 
 # White space that doesn't count at either end of a line.
@@ -108,13 +109,13 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = 10, batches: int
         seen.add(lines.where(F.col("batch") == i).drop("batch"))
 
     kept = reduce(DataFrame.union, seen.runs())
+    number, gone = unused(documents, "_owner"), unused(documents, "_dropped")
     dropped = (
         lines.join(kept, ["hash", "check", "owner"], "left_anti")
-        .groupBy("owner")
-        .agg(F.collect_set("hash").alias("_dropped"))
-        .withColumnRenamed("owner", "_owner")
+        .groupBy(F.col("owner").alias(number))
+        .agg(F.collect_set("hash").alias(gone))
     )
-    return _without(documents.withColumn("_owner", owner).join(dropped, "_owner", "left").drop("_owner"), min_chars)
+    return _without(documents.withColumn(number, owner).join(dropped, number, "left").drop(number), gone, min_chars)
 
 
 def _batch(owner: Column, cuts: list[int]) -> Column:
@@ -122,20 +123,19 @@ def _batch(owner: Column, cuts: list[int]) -> Column:
     return reduce(lambda n, cut: n + (owner > F.lit(cut)).cast("int"), cuts, F.lit(0))
 
 
-def _without(rows: DataFrame, min_chars: int) -> DataFrame:
-    """Take the lines whose hashes are in ``_dropped`` out of ``text``."""
+def _without(rows: DataFrame, gone: str, min_chars: int) -> DataFrame:
+    """Take the lines whose hashes are in the column ``gone`` out of ``text``."""
 
     def stays(line: Column) -> Column:
         key = _key(line)
-        return (F.char_length(key) < min_chars) | ~F.array_contains("_dropped", F.xxhash64(key))
+        return (F.char_length(key) < min_chars) | ~F.array_contains(gone, F.xxhash64(key))
 
-    rows = rows.withColumn("_lines", _lines(F.col("text")))
-    rows = rows.withColumn(
-        "_kept", F.when(F.col("_dropped").isNull(), F.col("_lines")).otherwise(F.filter("_lines", stays))
-    )
+    before, after = unused(rows, "_lines"), unused(rows, "_kept")
+    rows = rows.withColumn(before, _lines(F.col("text")))
+    rows = rows.withColumn(after, F.when(F.col(gone).isNull(), F.col(before)).otherwise(F.filter(before, stays)))
     return (
-        rows.withColumn("text", F.array_join("_kept", "\n"))
-        .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", (F.size("_lines") - F.size("_kept")).cast("long"))
-        .drop("_lines", "_kept", "_dropped")
+        rows.withColumn("text", F.array_join(after, "\n"))
+        .withColumn("n_lines", F.size(before).cast("long"))
+        .withColumn("n_dropped", (F.size(before) - F.size(after)).cast("long"))
+        .drop(before, after, gone)
     )

@@ -96,7 +96,8 @@ def pack(documents: DataFrame, tokenizer_path: str, separator: int, groups: int
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = library_encoder(tokenizer)
         number = TaskContext.get().partitionId() * _NUMBERS
-        dealt = dict.fromkeys((1 << k for k in range(TIERS[0].bit_length())), 0)
+        # Each partition starts at another step group, as many small ones would all load the first.
+        dealt = dict.fromkeys((1 << k for k in range(TIERS[0].bit_length())), TaskContext.get().partitionId())
         # Pieces carried over from the batch before: document id, its length, first id, ids.
         carried: list[tuple[int | None, int, int, np.ndarray]] = []
 
