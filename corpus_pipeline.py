@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremor.llm import language_id, line_dedup, packing, shingle_join, toxicity
+from tremor.llm.names import unused
 from tremor.llm.queries import SEPARATOR_ID, word_tokenizer
 from tremor.sources.layers import work_folder
 from tremor.sources.tables import read_table
@@ -53,24 +54,25 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     Different texts that share a doc_id are documents of their own; all but one of them give way
     to near copies under other ids. Documents without a doc_id can't be told apart from others
     and stay."""
-    own = _numbered(docs.where("doc_id is not null"))
-    groups = shingle_join.near_duplicates(own.select(F.col("number").alias("doc_id"), "text"))
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("number")).distinct()
-    kept = own.join(first, "number").dropDuplicates(["number"])
+    number = unused(docs, "number")
+    own = _numbered(docs.where("doc_id is not null"), number)
+    groups = shingle_join.near_duplicates(own.select(F.col(number).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(number)).distinct()
+    kept = own.join(first, number).dropDuplicates([number])
     return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``number`` for each text: its doc_id, or for all but one of the texts that
-    share a doc_id, a hash above the usual ids."""
-    text = F.xxhash64("text")
-    texts = docs.groupBy("doc_id").agg(F.min(text).alias("first_text"), F.max(text).alias("last_text"))
-    shared = texts.where("first_text <> last_text").select("doc_id", "first_text")
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number for each text in the column ``name``: its doc_id, or for all but one of
+    the texts that share a doc_id, a hash above the usual ids."""
+    text, first = F.xxhash64("text"), unused(docs, "first_text")
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias(first), F.max(text).alias("last_text"))
+    shared = texts.where(F.col(first) != F.col("last_text")).select("doc_id", first)
     if shared.isEmpty():
-        return docs.withColumn("number", F.col("doc_id"))
+        return docs.withColumn(name, F.col("doc_id"))
     high = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))
-    number = F.when(text != F.col("first_text"), high).otherwise(F.col("doc_id"))
-    return docs.join(shared, "doc_id", "left").withColumn("number", number)
+    number = F.when(text != F.col(first), high).otherwise(F.col("doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn(name, number)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
