@@ -7,6 +7,7 @@ encoded once per Python worker and whole batches are assembled with array look-u
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import os
 import re
@@ -38,6 +39,14 @@ def slices(texts: Sequence[str | None], chars: int = SLICE_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
+def release() -> None:
+    """Give freed memory back to the system at the end of a task. Spark keeps Python workers for
+    later stages, where what they still hold would count against the executor."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def chunks_of(text: str | None) -> list[bytes]:
     """The chunks of a text, parted at the six ASCII white-space characters.
 
@@ -67,9 +76,10 @@ class ChunkEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = REMEMBERED):
         self._encode = encode
         self._remembered = remembered
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all chunks learnt so far."""
         self._known = _Numbers()
         self._ids = np.empty(1 << 16, np.uint32)
         self._starts = np.zeros(1 << 14, np.int64)
@@ -97,7 +107,7 @@ class ChunkEncoder:
         words = [chunks_of(t) for t in texts]
         flat = [w for x in words for w in x]
         if len(self._known) > self._remembered:
-            self._forget()
+            self.forget()
         at = np.fromiter(map(self._known.__getitem__, flat), np.int64, len(flat))
         if self._known.new:
             self._learn()

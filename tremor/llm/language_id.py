@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.encoding import chunks_of, slices
+from tremor.llm.encoding import chunks_of, release, slices
 from tremor.llm.names import unused
 
 UNKNOWN = "und"
@@ -224,6 +224,8 @@ def identify(documents: DataFrame, network: Network) -> DataFrame:
             best = np.where(letters, chance.argmax(axis=1), -1)
             score = np.where(letters, np.clip(chance.max(axis=1, initial=0), 0, 1), 0.0)
             yield pd.DataFrame({"lang_pred": names[best], "lang_score": score})
+        del identifier
+        release()
 
     found = unused(documents, "_language")
     rows = documents.withColumn(found, language("text"))

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.encoding import library_encoder, slices, tokenizer_text
+from tremor.llm.encoding import library_encoder, release, slices, tokenizer_text
 
 TIERS = (2048, 1024, 512, 256)
 
@@ -129,5 +129,7 @@ def pack(documents: DataFrame, tokenizer_path: str, separator: int, groups: int
                 yield rows(carried + [(k, len(x), 0, x) for k, x in zip(keys[a:b], each)], False)
         if carried:
             yield rows(carried, True)
+        encoder.forget()
+        release()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, PIECES)

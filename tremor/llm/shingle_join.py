@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremor.llm.components import components
-from tremor.llm.encoding import slices
+from tremor.llm.encoding import release, slices
 from tremor.llm.word_hashes import mix, shingle_sets
 from tremor.sources.layers import work_folder
 
@@ -111,6 +111,7 @@ def _sets(documents: DataFrame, width: int, similarity: float) -> DataFrame:
                         "keys": [_keys(s, similarity).view(np.int64) for s in sets],
                     }
                 )
+        release()
 
     return _texts(documents).mapInPandas(rows, SETS)
 

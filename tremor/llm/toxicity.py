@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.llm.encoding import slices
+from tremor.llm.encoding import release, slices
 from tremor.llm.word_hashes import Words
 
 BUCKETS = 1 << 20
@@ -167,5 +167,6 @@ def score(documents: DataFrame, classifier: Classifier) -> DataFrame:
             texts = batch.tolist()
             parts = [model.score(texts[a:b]) for a, b in slices(texts)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+        release()
 
     return documents.withColumn("toxicity", toxicity("text"))
