@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("run_scopes", "feed_pages", "quake_features", "event_store", "mag_rollup")
+TABLES = ("run_scopes", "feed_pages", "quake_features", "event_store", "mag_rollup", "later_pages")
 
 
 def data_dir(name: str) -> str:

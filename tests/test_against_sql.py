@@ -4,7 +4,21 @@
 import pytest
 
 from compare import data_dir, duck, rows_of_duck, rows_of_spark, same_rows
-from tremor.plans import analyst, backfill_log, feed, intake, jobs, merge, model, profile, reconcile, streams
+from tremor.plans import (
+    aftershocks,
+    analyst,
+    backfill_log,
+    drift,
+    feed,
+    history,
+    intake,
+    jobs,
+    merge,
+    model,
+    profile,
+    reconcile,
+    streams,
+)
 
 READS = [
     (analyst.daily_totals_weighted_depth, analyst.DAILY_TOTALS_WEIGHTED_DEPTH_SQL),
@@ -49,6 +63,10 @@ READS = [
     (reconcile.store_feed_reconciliation, reconcile.STORE_FEED_RECONCILIATION_SQL),
     (reconcile.refetch_windows, reconcile.REFETCH_WINDOWS_SQL),
     (backfill_log.backfill_run_log, backfill_log.BACKFILL_RUN_LOG_SQL),
+    (profile.area_activity_report, profile.AREA_ACTIVITY_REPORT_SQL),
+    (history.event_revision_history, history.EVENT_REVISION_HISTORY_SQL),
+    (drift.feed_schema_drift, drift.FEED_SCHEMA_DRIFT_SQL),
+    (aftershocks.aftershock_catalog, aftershocks.AFTERSHOCK_CATALOG_SQL),
 ]
 
 # Jobs that write tables take longer (one file per day partition), so they run on one set.
@@ -68,6 +86,8 @@ WRITES = [
     (jobs.load_chosen_scope, jobs.LOAD_CHOSEN_SCOPE_SQL),
     (jobs.merge_refresh_touched_days, jobs.MERGE_REFRESH_TOUCHED_DAYS_SQL),
     (jobs.repair_duplicate_events, jobs.REPAIR_DUPLICATE_EVENTS_SQL),
+    (streams.stream_upsert_restart, merge.STREAM_FEATURE_UPSERT_SQL),
+    (streams.stream_strong_event_alerts, streams.STREAM_STRONG_EVENT_ALERTS_SQL),
 ]
 
 

@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremor.schemas import STORED_RAW_COLUMNS
+from tremor.schemas import RAW_COLUMNS, STORED_RAW_COLUMNS
 
 KEY = "id"
 VERSION = "updated"
@@ -55,6 +55,14 @@ def arrival_order(received_at: str = "received_at", version: str = VERSION) -> l
     ]
 
 
+def first_arrived(columns: Sequence[str] = RAW_COLUMNS) -> Column:
+    """Aggregate: the row that arrived first, as a struct of ``received_at`` and ``columns``. Rows that
+    arrived together are told apart by the greatest version, then by the greatest of the other columns
+    in turn, with NULL lowest, so the result never depends on the order of the rows."""
+    others = [F.col(c) for c in columns if c not in (KEY, VERSION)]
+    return F.max(F.struct((-F.unix_micros("received_at")).alias("_age"), VERSION, *others, "received_at"))
+
+
 def reduce_revisions(
     revisions: DataFrame,
     order: Sequence[Column] = (),

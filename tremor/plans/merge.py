@@ -255,7 +255,7 @@ SELECT b.* FROM best b JOIN first fi ON fi.id = b.id WHERE {new_id} AND fi.updat
 _ARRIVAL_ORDER = "received_at ASC, (updated IS NULL) ASC, updated DESC"
 
 # Every loadable received feature, flattened, with its arrival time.
-_ARRIVALS = """
+ARRIVALS_CTE = """
 rv AS (
   SELECT id,
          timezone('UTC', epoch_ms(properties."time")) AS event_time,
@@ -272,9 +272,9 @@ rv AS (
     AND geometry.coordinates IS NOT NULL AND len(geometry.coordinates) >= 2)
 """
 
-REVISION_REPLAY_LATEST_SQL = _replay_sql(_ARRIVALS, _ARRIVAL_ORDER, None)
+REVISION_REPLAY_LATEST_SQL = _replay_sql(ARRIVALS_CTE, _ARRIVAL_ORDER, None)
 
-STREAM_FEATURE_UPSERT_SQL = _replay_sql(_ARRIVALS, _ARRIVAL_ORDER, f"SELECT {_STORED_COLS} FROM event_store")
+STREAM_FEATURE_UPSERT_SQL = _replay_sql(ARRIVALS_CTE, _ARRIVAL_ORDER, f"SELECT {_STORED_COLS} FROM event_store")
 
 # Backfill: per runnable run, its newest in-scope revision per id, applied in run order; a
 # reset run with a non-empty batch empties the store, so only it and later runs count then.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremor.functions.columns import as_date, mag_bucket, utc_day, utc_day_of_ms
+from tremor.functions.columns import MICROS_PER_DAY, as_date, mag_bucket, utc_day, utc_day_of_ms
 from tremor.operators import features as feat
 from tremor.sources import tables
 
@@ -136,20 +136,59 @@ SELECT * FROM event_store WHERE event_date BETWEEN DATE '2022-03-01' AND DATE '2
 """
 
 
+# Lengths of time by which a page is looked up, in microseconds: a day, a minute, a second.
+PAGE_SPANS: tuple[int, ...] = (MICROS_PER_DAY, 60_000_000, 1_000_000)
+
+
+def _around_page(rows: DataFrame, first: int, last: int, span: int) -> tuple[DataFrame, int]:
+    """The rows of those ``span``-long stretches of time that hold the positions ``first`` to
+    ``last``, and how many rows lie before them. Only counts per stretch are put in order."""
+    slot = F.floor(F.unix_micros("event_time") / F.lit(span))
+    counted = rows.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    upto = counted.withColumn("upto", F.sum("n").over(Window.orderBy("slot")))
+    found = (
+        upto.where((F.col("upto") >= first) & (F.col("upto") - F.col("n") < last))
+        .agg(
+            F.min("slot").alias("start"),
+            F.max("slot").alias("end"),
+            F.min(F.col("upto") - F.col("n")).alias("before"),
+            F.max(F.col("slot").isNull()).alias("undated"),
+        )
+        .first()
+    )
+    if found["before"] is None:
+        return rows.where(F.lit(False)), 0
+    wanted = F.col("event_time").isNull() if found["undated"] else F.lit(False)
+    if found["start"] is not None:
+        wanted = wanted | (
+            (F.col("event_time") >= F.timestamp_micros(F.lit(found["start"] * span)))
+            & (F.col("event_time") < F.timestamp_micros(F.lit((found["end"] + 1) * span)))
+        )
+    return rows.where(wanted), found["before"]
+
+
 def time_ordered_page(spark: SparkSession, root: str, offset: int = 1, limit: int = 20000) -> DataFrame:
     """One page of stored events in origin-time order (then id, then version with NULL
-    first), using a 1-based offset. The page is the feature, so the limit is part of the
-    result: Spark plans it as a top-k (``TakeOrderedAndProject``) where every task keeps at
-    most ``offset + limit - 1`` rows, and positions are numbered over the page only."""
+    first), using a 1-based offset. The page is the feature, so the limit is part of the result.
+
+    A deep page is found by counting: rows per day say which days hold it, then rows per minute and
+    second of those, until at most a page of earlier rows is left to sort. Each task then keeps at
+    most two pages (``TakeOrderedAndProject``), however deep the offset, unless a single second holds
+    more. Positions are numbered over the page only."""
     if offset < 1 or limit < 0:
         raise ValueError("offset is 1-based and limit must be non-negative")
-    raw = tables.event_store(spark, root)
+    rows = tables.event_store(spark, root)
+    columns = rows.columns
+    skip = offset - 1
+    for span in PAGE_SPANS:
+        if skip <= limit or not limit:
+            break
+        rows, before = _around_page(rows, skip + 1, skip + limit, span)
+        skip -= before
     order = [F.col("event_time").asc(), F.col("id").asc(), F.col("updated").asc_nulls_first()]
-    page = raw.orderBy(*order).offset(offset - 1).limit(limit)
+    page = rows.orderBy(*order).offset(skip).limit(limit)
     w = Window.orderBy(*order)
-    return page.select(
-        (F.row_number().over(w) + F.lit(offset - 1)).cast("long").alias("position"), *raw.columns
-    )
+    return page.select((F.row_number().over(w) + F.lit(offset - 1)).cast("long").alias("position"), *columns)
 
 
 TIME_ORDERED_PAGE_SQL = """
@@ -157,3 +196,29 @@ SELECT * FROM (
   SELECT (row_number() OVER (ORDER BY event_time, id, updated NULLS FIRST))::BIGINT AS position, *
   FROM event_store) WHERE position BETWEEN 1 AND 20000
 """
+
+
+def area_activity_report(spark: SparkSession, root: str, strong: float = 4.5) -> DataFrame:
+    """Stored events per area: all, strong ones, the greatest magnitude and the latest. The area is
+    what follows the last comma of the place, in lower case and with single spaces; events without
+    one form an area of their own (NULL)."""
+    spaced = F.regexp_replace(F.lower(F.substring_index("place", ",", -1)), r"[ \t\n\r]+", " ")
+    area = F.nullif(F.trim(spaced), F.lit(""))
+    return (
+        tables.event_store(spark, root)
+        .groupBy(area.alias("area"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("mag") >= strong, 1)).alias("strong_events"),
+            F.max("mag").alias("max_mag"),
+            F.max("event_time").alias("latest_event"),
+        )
+    )
+
+
+AREA_ACTIVITY_REPORT_SQL = r"""
+SELECT nullif(trim(regexp_replace(lower(split_part(place, ',', -1)), '[ \t\n\r]+', ' ', 'g')), '') AS area,
+       COUNT(*)::BIGINT AS events, COUNT(*) FILTER (WHERE mag >= 4.5)::BIGINT AS strong_events,
+       MAX(mag) AS max_mag, MAX(event_time) AS latest_event
+FROM event_store GROUP BY 1
+"""

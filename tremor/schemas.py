@@ -129,6 +129,7 @@ TABLE_SCHEMAS = {
     "mag_rollup": MODEL_SCHEMA,
     "run_scopes": RUN_SCHEMA,
     "feed_pages": PAGE_SCHEMA,
+    "later_pages": PAGE_SCHEMA,
 }
 
 # The feed serves at most this many features per page.

@@ -51,6 +51,11 @@ def feed_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_pages")
 
 
+def later_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Page responses recorded since the feed began to change its format."""
+    return read_table(spark, root, "later_pages")
+
+
 def stream_table(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

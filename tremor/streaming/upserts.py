@@ -26,6 +26,7 @@ from tremor.operators import features as feat
 from tremor.operators import revisions
 from tremor.plans import loads
 from tremor.sources import layers as lay
+from tremor.streaming import arrivals
 
 
 def upsert_batch(layers: lay.Layers, quarantine: str):
@@ -53,3 +54,17 @@ def run(spark: SparkSession, stream: DataFrame, layers: lay.Layers, checkpoint:
         .start()
     )
     query.awaitTermination()
+
+
+def replay(spark: SparkSession, received: DataFrame, layers: lay.Layers, folder: str, **options) -> int:
+    """Merge an archive of received features in arrival order, whatever the order of its files.
+    ``folder`` holds the progress: calling again with the same one continues a replay that stopped.
+    ``options`` and the result are those of ``arrivals.replay``."""
+    checkpoint = os.path.join(folder, "checkpoint")
+    return arrivals.replay(
+        spark,
+        received,
+        os.path.join(folder, "landing"),
+        lambda stream: run(spark, stream, layers, checkpoint),
+        **options,
+    )
