@@ -1,6 +1,7 @@
 """Ranked search, personal data, spelling variants and clashing column names, on small rows. All texts and
 all personal data here are made up for the tests."""
 
+import itertools
 import math
 import os
 import random
@@ -11,7 +12,17 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from tremor.llm import graph_search, language_id, lexical_search, line_dedup, packing, personal_data, spelling_variants
+from tremor.llm import (
+    graph_search,
+    html_text,
+    language_id,
+    lexical_search,
+    line_dedup,
+    packing,
+    personal_data,
+    spelling_variants,
+    vector_dedup,
+)
 from tremor.llm.queries import word_tokenizer
 from tremor.sources.layers import work_folder
 
@@ -172,3 +183,35 @@ def test_small_partitions_load_all_step_groups(spark):
     documents = spark.range(64).selectExpr("id AS doc_id", "'a few words' AS text").repartition(16)
     packed = packing.pack(documents, word_tokenizer(), 1, groups=8)
     assert packed.select("step_group").distinct().count() >= 6
+
+
+def test_page_nodes_are_chosen_as_a_search_of_all_choices_would():
+    page = "<div><p>a</p><div><p>b</p><ul><li>c</li></ul></div></div><p>d</p>"
+    other = "<ul><li>e</li></ul>"
+    nodes = html_text.Nodes([html_text.PageTree(page), html_text.PageTree(other)])
+    n, roots = len(nodes.parent), set(nodes.first[:-1])
+    inner = {int(i) for i in np.flatnonzero(~nodes.is_text)}
+    children = {i: [j for j in range(n) if nodes.parent[j] == i and j not in roots] for i in inner}
+
+    def consistent(kept):
+        return all(kept[nodes.parent[i]] for i in range(n) if kept[i]) and all(
+            any(kept[j] for j in children[i]) for i in inner if kept[i]
+        )
+
+    choices = np.array([k for k in itertools.product([False, True], repeat=n) if consistent(k)])
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        chance = rng.uniform(0.02, 0.98, n)
+        scores = np.where(choices, np.log(chance), np.log(1 - chance)).sum(axis=1)
+        assert (nodes.cut(chance) == choices[scores.argmax()]).all()
+
+
+def test_vectors_are_compared_only_with_those_around_them():
+    points = np.random.default_rng(2).normal(size=(3000, 8))
+    seen, compared = np.zeros((3000, 3000), bool), 0
+    for rows, others in vector_dedup._surroundings(points, 0.5):
+        assert not seen[np.ix_(rows, others)].any()
+        seen[np.ix_(rows, others)] = True
+        compared += len(rows) * len(others)
+    near = np.stack([np.linalg.norm(points - p, axis=1) <= 0.5 for p in points])
+    assert seen[near].all() and compared < 0.2 * 3000**2

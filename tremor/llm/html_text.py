@@ -219,23 +219,32 @@ class Nodes:
         return main
 
     def cut(self, chance: np.ndarray) -> np.ndarray:
-        """The most likely consistent choice of nodes to keep."""
+        """The most likely consistent choice of nodes to keep: a kept node lies in a kept one, and
+        unless it is text itself, holds a kept one."""
         chance = np.clip(chance, 1e-4, 1 - 1e-4)
         drop, keep = np.log(1 - chance), np.log(chance)
-        gain, loss = np.zeros(len(chance)), np.full(len(chance), -np.inf)
-        # Keeping a node needs a kept child: the least that one costs is added if none gains.
-        for level in [*reversed(self.levels), self.first[:-1]]:
+        roots = self.first[:-1]
+        gain, best = np.zeros(len(chance)), np.full(len(chance), -np.inf)
+
+        def settle(level: np.ndarray) -> None:
+            # If no child gains by being kept, the one that costs least is kept all the same.
             inner = level[~self.is_text[level]]
-            keep[inner] += gain[inner] + np.minimum(loss[inner], 0)
+            keep[inner] += gain[inner] + np.minimum(best[inner], 0)
+
+        for level in reversed(self.levels):
+            settle(level)
             up = self.parent[level]
-            if level is not self.first[:-1]:
-                better = keep[level] - drop[level]
-                np.maximum.at(loss, up, better)
-                np.add.at(gain, up, np.maximum(keep[level], drop[level]))
-                np.add.at(drop, up, drop[level])
+            np.maximum.at(best, up, keep[level] - drop[level])
+            np.add.at(gain, up, np.maximum(keep[level], drop[level]))
+            np.add.at(drop, up, drop[level])
+        settle(roots)
         kept = keep > drop
         for level in self.levels:
-            kept[level] &= kept[self.parent[level]]
+            up = self.parent[level]
+            least = level[(best[up] <= 0) & (keep[level] - drop[level] == best[up])]
+            _, one = np.unique(self.parent[least], return_index=True)
+            kept[least[one]] = True
+            kept[level] &= kept[up]
         return kept
 
 

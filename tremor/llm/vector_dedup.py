@@ -9,7 +9,8 @@ the range, and candidates are checked with the exact cosine of the original vect
 counts in the first block that finds it, so nothing needs to be compared across blocks.
 
 Equal vectors are one node, so a group of copies costs no more than one vector. Crowded cells
-are cut into tiles of bounded size. A tile returns the number of links of each node and enough
+are cut into tiles of bounded size. The grid has few coordinates, as each would double the places of a
+vector; within a tile, all coordinates of the block tell which vectors to compare. A tile returns the number of links of each node and enough
 pairs to connect what they connect, never all of them.
 """
 
@@ -30,6 +31,7 @@ from tremor.sources.layers import work_folder
 BLOCK_DIMENSIONS = 8
 GRID_DIMENSIONS = 2
 TILE = 2048  # nodes of a crowded cell that are compared with as many others in one task
+CLOSE = 32  # nodes of a tile that are compared together with those around them
 
 PLACED = "label bigint, node bigint, copies bigint, vector binary, block int, cell bigint"
 
@@ -87,6 +89,24 @@ def _place(nodes: DataFrame, cosine: float) -> DataFrame:
     return nodes.mapInPandas(rows, PLACED)
 
 
+def _surroundings(points: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All points in small groups of close ones, each with the points that lie within ``reach`` of
+    the group in every coordinate. Groups come from halving the points along their widest side."""
+    everything = np.arange(len(points))
+    waiting = [(everything, everything)]
+    while waiting:
+        rows, others = waiting.pop()
+        low, high = points[rows].min(axis=0), points[rows].max(axis=0)
+        around = points[others]
+        others = others[((around >= low - reach) & (around <= high + reach)).all(axis=1)]
+        if len(rows) <= CLOSE:
+            yield rows, others
+            continue
+        half = len(rows) // 2
+        rows = rows[np.argpartition(points[rows, (high - low).argmax()], half)]
+        waiting += [(rows[:half], others), (rows[half:], others)]
+
+
 def _links(tile: pd.DataFrame, cosine: float) -> tuple[pd.DataFrame, np.ndarray]:
     """Links of one tile: their number for each node, and pairs that connect what they do."""
     raw = np.frombuffer(b"".join(tile["vector"]), np.float64).reshape(len(tile), -1)
@@ -99,31 +119,40 @@ def _links(tile: pd.DataFrame, cosine: float) -> tuple[pd.DataFrame, np.ndarray]
     lengths = [(turned[:, b] ** 2).sum(axis=1) for b in blocks]
     near = _reach(blocks[number], dimensions, cosine)
     grid = turned[:, blocks[number]][:, :GRID_DIMENSIONS]
-    for start in range(0, n, 256):
-        rows = slice(start, start + 256)
-        likeness = unit[rows] @ unit.T
-        linked = likeness >= cosine
-        for i, j in zip(*np.nonzero(np.abs(likeness - cosine) < 1e-12)):
-            linked[i, j] = exact_cosine(raw[start + i], raw[j : j + 1])[0] >= cosine
-        linked &= np.arange(n) > np.arange(n)[rows, None]
+
+    def within(b: int, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        product = turned[rows, blocks[b]] @ turned[others, blocks[b]].T
+        apart = lengths[b][rows, None] + lengths[b][others] - 2 * product
+        return apart <= _reach(blocks[b], dimensions, cosine) ** 2
+
+    # A little more than the range, so that rounding hides no pair that the range still counts.
+    for rows, others in _surroundings(turned[:, blocks[number]], near + 1e-9):
+        linked = within(number, rows, others) & (others > rows[:, None])
         if tile["mixed"].iloc[0]:
-            linked &= side != side[rows, None]
+            linked &= side[others] != side[rows, None]
+        # Whole vectors are compared only where some pair lies within range in this block.
+        some_rows, some_others = linked.any(axis=1), linked.any(axis=0)
+        rows, others, linked = rows[some_rows], others[some_others], linked[some_rows][:, some_others]
+        if not linked.any():
+            continue
+        likeness = unit[rows] @ unit[others].T
+        for i, j in zip(*np.nonzero(linked & (np.abs(likeness - cosine) < 1e-12))):
+            likeness[i, j] = exact_cosine(raw[rows[i]], raw[others[j], None])[0]
+        linked &= likeness >= cosine
         if not linked.any():
             continue
         # A pair belongs to the first block that finds it, and there to one cell.
-        for b, block in enumerate(blocks[: number + 1]):
-            apart = lengths[b][rows, None] + lengths[b] - 2 * turned[rows, block] @ turned[:, block].T
-            within = apart <= _reach(block, dimensions, cosine) ** 2
-            linked &= within if b == number else ~within
+        for b in range(number):
+            linked &= ~within(b, rows, others)
         at = np.zeros(linked.shape, np.int64)
         for d in range(grid.shape[1]):
-            upper = np.maximum(grid[rows, d][:, None], grid[:, d])
+            upper = np.maximum(grid[rows, d][:, None], grid[others, d])
             at += np.floor(upper / (2 * near)).astype(np.int64) * 1_000_003**d
         linked &= at == cell
-        count[rows] += linked @ copies
-        count += copies[rows] @ linked
+        count[rows] += linked @ copies[others]
+        count[others] += copies[rows] @ linked
         for i in np.flatnonzero(linked.any(axis=1)):
-            groups = np.unique(np.append(group[linked[i]], group[start + i]))
+            groups = np.unique(np.append(group[others[linked[i]]], group[rows[i]]))
             if len(groups) > 1:
                 joined += [(node[groups[0]], node[g]) for g in groups[1:]]
                 group[np.isin(group, groups)] = groups[0]
