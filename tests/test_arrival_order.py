@@ -96,3 +96,18 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, archive, every_days)
     found = spark.read.parquet(out).select("id", "mag", "place", F.unix_seconds("alerted_at")).collect()
     day = lambda n: int((DAY0 + dt.timedelta(days=n)).timestamp())
     assert sorted(map(tuple, found)) == [("grown", 4.5, "alerted", day(50)), ("moved", 6.0, "here", day(90))]
+
+
+def test_a_long_archive_takes_few_micro_batches(spark):
+    rows = [feature(f"event-{n}", 30 * n, 1) for n in range(12)]
+    archive = spark.createDataFrame(rows, FEATURE_SCHEMA)
+    folder, seen = lay.work_folder(spark), []
+
+    def consume(stream):
+        landed = spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(folder, "period-*"))
+        seen.append(sorted(int(r["id"].split("-")[1]) for r in landed.select("id").collect()))
+
+    assert arrivals.replay(spark, archive, folder, consume, every_days=30, periods=3) == 9
+    assert arrivals.replay(spark, archive, folder, consume, every_days=30) == 0
+    assert [len(ids) for ids in seen] == [1, 2, 3, 3, 6, 12]
+    assert all(ids == list(range(len(ids))) for ids in seen)
