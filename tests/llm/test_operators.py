@@ -348,3 +348,25 @@ def test_texts_that_share_an_id_all_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
     assert nulls_last(map(tuple, kept)) == nulls_last([(3, copied), (5, alone), (5, other), (7, None), (7, "")])
+
+
+def test_plain_words_skip_the_steps_before_the_model(monkeypatch):
+    import tokenizers
+
+    text = encoding.tokenizer_text(word_tokenizer())
+    library, asked = tokenizers.Tokenizer.from_str(text), []
+
+    class Watched:
+        model = library.model
+        no_truncation, no_padding = library.no_truncation, library.no_padding
+
+        def encode_batch(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", type("Made", (), {"from_str": staticmethod(lambda _: Watched())}))
+    words = "The tremor wasn't felt, in Zürich or xqzzkv 2022. It's over"
+    ids, n = encoding.library_encoder.__wrapped__(text).encode([words, None, "felt"])
+    expected = [library.encode(t, add_special_tokens=False).ids for t in (words, "", "felt")]
+    assert ids.tolist() == sum(expected, []) and n.tolist() == [len(x) for x in expected]
+    assert not {"the", "tremor", "felt", "xqzzkv", "over"} & set(" ".join(asked).split())

@@ -130,18 +130,24 @@ def library_encoder(tokenizer: str) -> ChunkEncoder:
     model.no_truncation()
     model.no_padding()
 
-    def encode(chunks: list[str]) -> list[list[int]]:
+    word = model.model.tokenize
+
+    def joined(chunks: list[str]) -> Iterator[list[int]]:
         # Chunks joined by spaces are encoded as they are alone, with less overhead for each;
         # the place of every id in the joined text tells its chunk.
-        found: list[list[int]] = []
         groups = [chunks[i : i + 64] for i in range(0, len(chunks), 64)]
         for group, e in zip(groups, model.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
             ends = np.cumsum([len(c) + 1 for c in group])
             places = np.fromiter((a for a, _ in e.offsets), np.int64, len(e))
             bounds = np.searchsorted(places, ends).tolist()
             ids = e.ids
-            found += [ids[a:b] for a, b in zip([0, *bounds], bounds)]
-        return found
+            yield from (ids[a:b] for a, b in zip([0, *bounds], bounds))
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        # Nothing normalizes or splits a run of a-z, so it goes to the byte-pair model as it is.
+        plain = [c.isascii() and c.isalpha() and c.islower() for c in chunks]
+        others = joined([c for c, p in zip(chunks, plain) if not p])
+        return [[t.id for t in word(c)] if p else next(others) for c, p in zip(chunks, plain)]
 
     return ChunkEncoder(encode)
 
