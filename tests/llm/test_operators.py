@@ -370,3 +370,15 @@ def test_plain_words_skip_the_steps_before_the_model(monkeypatch):
     expected = [library.encode(t, add_special_tokens=False).ids for t in (words, "", "felt")]
     assert ids.tolist() == sum(expected, []) and n.tolist() == [len(x) for x in expected]
     assert not {"the", "tremor", "felt", "xqzzkv", "over"} & set(" ".join(asked).split())
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_near_copies(spark, capsys):
+    import corpus_pipeline
+
+    texts = [" ".join(f"word{n * k}" for k in range(1, 60)) for n in range(1, 9)]
+    rows = [(n, t) for n, t in enumerate([*texts, texts[0] + " more"])] + [(3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect())) == rows[:8]
+    kept.explain()
+    assert "BroadcastHashJoin [doc_id" in capsys.readouterr().out.split("LeftAnti")[0]
