@@ -382,3 +382,30 @@ def test_texts_are_not_shuffled_to_drop_a_few_near_copies(spark, capsys):
     assert sorted(map(tuple, kept.collect())) == rows[:8]
     kept.explain()
     assert "BroadcastHashJoin [doc_id" in capsys.readouterr().out.split("LeftAnti")[0]
+
+
+def test_a_word_is_learnt_once_whatever_marks_touch_it():
+    learnt = []
+
+    def encode(chunks):
+        learnt.extend(chunks)
+        return [[len(c)] for c in chunks]
+
+    texts = ["(tremor) tremor! Tremor;tremor's 5tremor", None, "«Zürich» zürich? Zürich/tremor"]
+    ids, n = encoding.ChunkEncoder(encode).encode(texts)
+    assert [c for c in learnt if "tremor" in c] == ["tremor"]
+    assert sum("zürich" in c.lower() for c in learnt) <= 2
+    assert n[1] == 0 and n.sum() == len(ids)
+
+
+def test_cut_texts_have_the_ids_of_whole_ones():
+    library = Tokenizer.from_file(word_tokenizer())
+    encoder = encoding.library_encoder(encoding.tokenizer_text(word_tokenizer()))
+    # Made-up texts that set apostrophes, marks, accents and special tokens beside letters.
+    parts = [*"aesStTdDvrlm''..,5 7\n(&<|>ÉüßÿÀ×÷ª日\x1c\xa0", "\u0301", "\u0338", "<|endoftext|>", "İ", "'ll", "'RE"]
+    draw = np.random.default_rng(3)
+    texts = ["".join(draw.choice(parts[: 30 + 15 * (i % 2)], i % 50)) for i in range(3000)]
+    ids, n = encoder.encode(texts)
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert n.tolist() == [len(x) for x in expected]
+    assert ids.tolist() == sum(expected, [])

@@ -1,19 +1,23 @@
-"""Token ids of many texts at a time, looked up per white-space separated chunk.
+"""Token ids of many texts at a time, looked up per chunk: a word, or what stands between two.
 
-A byte-pair tokenizer that lower-cases and drops white space encodes each chunk on its own,
-so the ids of a text are those of its chunks in order. Text repeats its words, so every distinct chunk is
-encoded once per Python worker and whole batches are assembled with array look-ups.
+A byte-pair tokenizer that lower-cases, drops white space and parts letters from other characters
+encodes each chunk on its own, so the ids of a text are those of its chunks in order. Text repeats
+its words, so every distinct chunk is encoded once per Python worker and whole batches are cut and
+assembled with array operations.
 """
 
 from __future__ import annotations
 
 import ctypes
 import functools
+import itertools
 import os
 import re
+import string
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Chunks remembered per worker; a table that has grown beyond it starts afresh with the next texts.
 REMEMBERED = 700_000
@@ -23,6 +27,26 @@ REMEMBERED = 700_000
 # with the stop itself, as a search for two characters skips all others quickly.
 _STOPS = re.compile(rb"([.,])(?<=[A-Za-z].)(?=[ \n])")
 
+# Kinds of bytes. _FIRST begins U+00C0 to U+00FF, all of them letters but two. Letters are parted
+# from ASCII characters that are none, but not from an apostrophe before them, as in "it's".
+_SPACE, _MARK, _APOSTROPHE, _LETTER, _FIRST, _OTHER = range(6)
+
+
+def _kinds(*groups: tuple[bytes, int], rest: int) -> bytes:
+    """A table for ``bytes.translate`` that gives each byte the kind of its group."""
+    kinds = {b: kind for group, kind in groups for b in group}
+    return bytes(kinds.get(b, rest) for b in range(256))
+
+
+_WHITE = (string.whitespace.encode(), _SPACE)
+_LETTERS = (string.ascii_letters.encode(), _LETTER)
+_KINDS = _kinds((bytes(range(128)), _MARK), _WHITE, _LETTERS, (b"'", _APOSTROPHE), (b"\xc3", _FIRST), rest=_OTHER)
+_UNCUT = _kinds(_WHITE, rest=_OTHER)  # for texts that are cut at white space only
+# Whether a chunk starts at a byte, by the kind of the byte before it (times 8) and its own.
+_STARTS = np.zeros(64, bool)
+_STARTS[_SPACE * 8 + 1 : _SPACE * 8 + 6] = True
+_STARTS[[_LETTER * 8 + _MARK, _LETTER * 8 + _APOSTROPHE, _MARK * 8 + _LETTER]] = True
+
 # Characters of text split into chunks at one time.
 SLICE_CHARS = 2_000_000
 
@@ -58,6 +82,33 @@ def chunks_of(text: str | None) -> list[bytes]:
     return raw.split()
 
 
+def _cut(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all texts, one after the other, and the number of chunks before each text
+    and after the last. Letters of A-Z are lower-cased under the conditions of ``chunks_of``;
+    where they don't hold, chunks end only at white space."""
+    raw, kinds = [], []
+    for text in texts:
+        t = (text or "").encode()
+        whole = b"<|" in t or b"\xcc" in t or b"\xcd" in t
+        raw.append(t if whole else t.lower())
+        kinds.append(t.translate(_UNCUT if whole else _KINDS))
+    begin = np.cumsum([0, *(len(t) + 1 for t in raw)])
+    text = np.frombuffer(b" ".join([*raw, b""]), np.uint8)
+    kind = np.frombuffer(bytearray(b"\0").join([b"", *kinds, b""]), np.uint8)  # one space ahead
+    first = np.flatnonzero(kind == _FIRST)
+    second = text[first]  # the byte after the first one, as ``kind`` is one ahead
+    first = first[(second != 0x97) & (second != 0xB7)]
+    kind[first] = kind[first + 1] = _LETTER
+    starts = _STARTS[(kind[:-1] << 3) | kind[1:]]
+    solid = kind[1:] != _SPACE
+    chars = text[solid]
+    offsets = np.append(np.flatnonzero(starts[solid]), len(chars))
+    chunks = pa.Array.from_buffers(
+        pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(chars)]
+    )
+    return chunks, np.searchsorted(np.flatnonzero(starts), begin)
+
+
 class _Numbers(dict):
     """Numbers chunks in the order in which they are first looked up, and lists the new ones."""
 
@@ -90,7 +141,7 @@ class ChunkEncoder:
         chunks, self._known.new = self._known.new, []
         found = self._encode([c.decode() for c in chunks])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
+        ids = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(lengths.sum()))
         first, used = len(self._known) - len(chunks), self._used
         while used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
@@ -104,11 +155,12 @@ class ChunkEncoder:
         """All ids of the texts, one after the other, and the number of ids of each text.
 
         A null text has no ids."""
-        words = [chunks_of(t) for t in texts]
-        flat = [w for x in words for w in x]
+        chunks, before = _cut(texts)
+        chunks = chunks.dictionary_encode()
         if len(self._known) > self._remembered:
             self.forget()
-        at = np.fromiter(map(self._known.__getitem__, flat), np.int64, len(flat))
+        numbers = np.fromiter(map(self._known.__getitem__, chunks.dictionary.to_numpy(False).tolist()), np.int64)
+        at = numbers[chunks.indices.to_numpy()]
         if self._known.new:
             self._learn()
         starts = self._starts[at]
@@ -116,7 +168,7 @@ class ChunkEncoder:
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0
         ids = self._ids[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
+        bounds = np.concatenate([[0], ends])[before]
         return ids, np.diff(bounds)
 
 
@@ -131,6 +183,12 @@ def library_encoder(tokenizer: str) -> ChunkEncoder:
     model.no_padding()
 
     word = model.model.tokenize
+    # The model knows accented letters by other characters, which the tokens of each letter show.
+    accented = [chr(c) for c in range(0xC0, 0x100) if chr(c).isalpha()]
+    suffix = model.model.end_of_word_suffix or ""
+    shown = model.encode_batch(accented, add_special_tokens=False)
+    spelling = {ord(c): "".join(e.tokens).removesuffix(suffix) for c, e in zip(accented, shown)}
+    letters = re.compile(f"[a-z{''.join(accented)}]+").fullmatch
 
     def joined(chunks: list[str]) -> Iterator[list[int]]:
         # Chunks joined by spaces are encoded as they are alone, with less overhead for each;
@@ -144,10 +202,13 @@ def library_encoder(tokenizer: str) -> ChunkEncoder:
             yield from (ids[a:b] for a, b in zip([0, *bounds], bounds))
 
     def encode(chunks: list[str]) -> list[list[int]]:
-        # Nothing normalizes or splits a run of a-z, so it goes to the byte-pair model as it is.
-        plain = [c.isascii() and c.isalpha() and c.islower() for c in chunks]
+        # Nothing splits a run of such letters, so it goes straight to the byte-pair model.
+        plain = [letters(c) is not None for c in chunks]
         others = joined([c for c, p in zip(chunks, plain) if not p])
-        return [[t.id for t in word(c)] if p else next(others) for c, p in zip(chunks, plain)]
+        return [
+            [t.id for t in word(c if c.isascii() else c.translate(spelling))] if p else next(others)
+            for c, p in zip(chunks, plain)
+        ]
 
     return ChunkEncoder(encode)
 

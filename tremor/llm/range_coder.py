@@ -40,8 +40,8 @@ class _Model:
         self.last = np.full(lanes, vocabulary, np.int64)
         self.before = np.full(lanes, vocabulary, np.int64)
         # For each context, four times the id that last followed plus how often it was right (to 3).
-        self.next2 = np.full(1 << SLOTS, vocabulary * 4, np.int64)
-        self.next1 = np.full(vocabulary + 1, vocabulary * 4, np.int64)
+        self.next2 = np.full(1 << SLOTS, vocabulary * 4, np.int32)
+        self.next1 = np.full(vocabulary + 1, vocabulary * 4, np.int32)
         # Outcomes per pair of confidences: order 2 right, order 1 right, neither.
         self.outcomes = np.tile(np.array([1.0, 1.0, 2.0]), (32, 1))
         self.counts = np.zeros(vocabulary, np.int64)
@@ -58,6 +58,7 @@ class _Model:
         self.edges[:, 1:3] = (share * room).astype(np.int64) + [1, 2]
         self.edges[:, 3] = 1 << MIX_BITS
         self.edges = self.edges.reshape(-1)
+        self.shares = np.diff(self.edges, append=self.edges[-1:])
 
     def _frequencies(self) -> None:
         if self.seen:
@@ -113,12 +114,13 @@ def encode(ids: np.ndarray) -> bytes:
     if not n:
         return head.tobytes()
     steps, lanes = _lanes(n)
-    table = np.zeros(steps * lanes, np.int64)
+    table = np.zeros(steps * lanes, np.int32)
     table[:n] = ids
     by_step = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = _Model(lanes, int(head[1]))
     low, width = np.zeros(lanes, _U), np.full(lanes, 1 << 48, _U)
-    digits = np.zeros((lanes, steps * 3 + 4), np.uint32)
+    # Lanes advance at much the same speed, so their latest digits lie side by side in memory.
+    digits = np.zeros((steps * 3 + 4, lanes), np.uint32).T
     at = np.zeros(lanes, np.int64)
 
     def settle() -> None:
@@ -146,7 +148,7 @@ def encode(ids: np.ndarray) -> bytes:
         below = model.edges[edge]
         part = width[:busy] >> _U(MIX_BITS)
         low[:busy] += part * below
-        width[:busy] = part * (model.edges[edge + 1] - below)
+        width[:busy] = part * model.shares[edge]
         # A range of 32 bits at least has room for both choices of a step.
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
@@ -166,6 +168,7 @@ def encode(ids: np.ndarray) -> bytes:
     digits[everyone, at] = low >> _U(32)
     digits[everyone, at + 1] = (low >> _16) & _U(0xFFFF)
     at += 2
+    digits = np.ascontiguousarray(digits[:, : at.max()])
     while (digits > 0xFFFF).any():
         carry = digits >> 16
         digits &= 0xFFFF
@@ -181,16 +184,16 @@ def decode(block: bytes) -> np.ndarray:
         return np.empty(0, np.uint32)
     steps, lanes = _lanes(n)
     lengths = np.frombuffer(block, "<u4", lanes, 12).astype(np.int64)
-    digits = np.frombuffer(block, "<u2", -1, 12 + 4 * lanes).astype(_U)
-    digits = np.concatenate([digits, np.zeros(8, _U)])
+    digits = np.frombuffer(block, "<u2", -1, 12 + 4 * lanes)
+    digits = np.concatenate([digits, np.zeros(8, digits.dtype)])
     at = np.cumsum(lengths) - lengths
     if int(lengths.sum()) + 8 != len(digits):
         raise ValueError("a block of token ids is cut short")
-    code = digits[at] << _U(32) | digits[at + 1] << _16 | digits[at + 2]
+    code = digits[at].astype(_U) << _U(32) | digits[at + 1].astype(_U) << _16 | digits[at + 2]
     at += 3
     width = np.full(lanes, 1 << 48, _U)
     model = _Model(lanes, vocabulary)
-    by_step = np.zeros((steps, lanes), np.int64)
+    by_step = np.zeros((steps, lanes), np.uint32)
 
     def settle() -> None:
         who = np.flatnonzero(width < _SMALL)
@@ -207,9 +210,10 @@ def decode(block: bytes) -> np.ndarray:
         first = model.mixed * 4
         part, value = width[:busy] >> _U(MIX_BITS), code[:busy]
         outcome = (value >= part * model.edges[first + 1]).astype(np.int64) + (value >= part * model.edges[first + 2])
-        below = model.edges[first + outcome]
+        edge = first + outcome
+        below = model.edges[edge]
         code[:busy] -= part * below
-        width[:busy] = part * (model.edges[first + outcome + 1] - below)
+        width[:busy] = part * model.shares[edge]
         x = np.where(outcome == 0, model.guess2, model.guess1)
         rest = np.flatnonzero(outcome == 2)
         if len(rest):
@@ -224,7 +228,7 @@ def decode(block: bytes) -> np.ndarray:
             raise ValueError("a block of token ids is damaged")
         by_step[step, :busy] = x
         model.learn(x, outcome)
-    ids = by_step.T.reshape(-1)[:n].astype(np.uint32)
+    ids = by_step.T.reshape(-1)[:n]
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("a block of token ids fails its checksum")
     return ids

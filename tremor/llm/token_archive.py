@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ from tremor.llm.encoding import library_encoder, slices, tokenizer_text
 # Ids of a block at least (a block ends with a document).
 BLOCK_IDS = 4_000_000
 
+# Characters encoded at one time; more of them share more words.
+SLICE_CHARS = 4_000_000
+
 BLOCKS = "shard int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, coded binary"
 DOCUMENTS = "doc_id bigint, start bigint, ids binary"
 
@@ -50,7 +54,7 @@ def write(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) ->
         for batch in batches:
             keys = [None if pd.isna(k) else int(k) for k in batch["doc_id"]]
             texts = batch["text"].tolist()
-            for a, b in slices(texts):
+            for a, b in slices(texts, SLICE_CHARS):
                 ids, n = encoder.encode(texts[a:b])
                 held.append(np.insert(ids, np.cumsum(n), end_id))
                 names += keys[a:b]
@@ -73,20 +77,23 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     """Every stored document: its doc_id, ids (little-endian unsigned 32-bit) and ``start``,
     the number of ids of all documents before it."""
 
-    def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.itertuples():
-                ids = range_coder.decode(row.coded).astype("<u4")
-                ends = np.cumsum(np.asarray(row.lengths, np.int64))
-                starts = ends - row.lengths
-                for at in range(0, len(ends), 1000):
-                    part = slice(at, at + 1000)
-                    yield pd.DataFrame(
-                        {
-                            "doc_id": pd.array([None if k is None or k != k else int(k) for k in row.doc_ids[part]], "Int64"),
-                            "start": row.offset + starts[part],
-                            "ids": [ids[a:b].tobytes() for a, b in zip(starts[part], ends[part])],
-                        }
+            for offset, doc_ids, lengths, coded in zip(*batch.columns):
+                ids = range_coder.decode(coded.as_py()).astype("<u4", copy=False)
+                bounds = np.append(0, np.cumsum(lengths.values.to_numpy()))
+                for at in range(0, len(bounds) - 1, 1000):
+                    part = bounds[at : at + 1001]
+                    # The ids of these documents lie side by side, just as Arrow keeps binary values.
+                    places = ((part - part[0]) * 4).astype(np.int32)
+                    held = [None, pa.py_buffer(places), pa.py_buffer(ids[part[0] : part[-1]])]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            doc_ids.values.slice(at, 1000),
+                            pa.array(offset.as_py() + part[:-1]),
+                            pa.Array.from_buffers(pa.binary(), len(part) - 1, held),
+                        ],
+                        names=["doc_id", "start", "ids"],
                     )
 
     stored = spark.read.parquet(path)
@@ -100,6 +107,6 @@ def read(spark: SparkSession, path: str) -> DataFrame:
         .select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("offset"))
     )
     # The offsets join the coded blocks, which are several times smaller than their ids.
-    return stored.join(offsets, ["shard", "block"]).select("offset", "doc_ids", "lengths", "coded").mapInPandas(
+    return stored.join(offsets, ["shard", "block"]).select("offset", "doc_ids", "lengths", "coded").mapInArrow(
         documents, DOCUMENTS
     )
